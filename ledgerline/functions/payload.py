@@ -76,21 +76,28 @@ def _temp_columns() -> list[str]:
     return [_V] + [f(p) for p in CONTRACT_FIELDS for f in (_x, _k, _s)]
 
 
-def payload_variant(text: Column) -> Column:
-    """The payload as VARIANT, or NULL when it is not one well-formed JSON object.
-
-    ``try_parse_json`` reads the first JSON value and ignores what follows, so
-    the text must also start with '{' and end with '}' once white space is
-    trimmed.
+def wrapped_variant(text: Column) -> Column:
+    """The payload wrapped in a one-element JSON array, as VARIANT.
+
+    NULL unless the text is exactly one well-formed JSON object without
+    repeated keys.  ``try_parse_json`` stops after the first JSON value, so
+    the text is parsed inside ``[`` ``]``: trailing text then fails the
+    parse, and a second value shows up as a second element.  Fields are read
+    at ``$[0].<field>``.
     """
     bare = F.btrim(text, F.lit(JSON_SPACE))
-    return F.when(bare.startswith("{") & bare.endswith("}"), F.try_parse_json(text))
+    return F.when(bare.startswith("{") & bare.endswith("}"), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+
+
+def single_value(wrapped: Column) -> Column:
+    """``wrapped`` when its array holds exactly one value, else NULL."""
+    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), wrapped)
 
 
 def _stage_fields(df: DataFrame, text: Column) -> DataFrame:
     """Add the payload variant and, per contract field, its variant, JSON type and text."""
-    df = df.withColumn(_V, payload_variant(text))
-    df = df.withColumns({_x(p): F.try_variant_get(F.col(_V), f"$.{p}", "variant") for p in CONTRACT_FIELDS})
+    df = df.withColumn(_V, wrapped_variant(text)).withColumn(_V, single_value(F.col(_V)))
+    df = df.withColumns({_x(p): F.try_variant_get(F.col(_V), f"$[0].{p}", "variant") for p in CONTRACT_FIELDS})
     df = df.withColumns({_k(p): F.schema_of_variant(F.col(_x(p))) for p in CONTRACT_FIELDS})
     return df.withColumns(
         {_s(p): F.when(_scalar(p), F.try_variant_get(F.col(_x(p)), "$", "string")) for p in CONTRACT_FIELDS}
