@@ -19,6 +19,8 @@ matter: a late change with an older message time never overrides a newer one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,6 +81,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def observed(parsed: DataFrame, label: str) -> DataFrame:
+    """Record row counts of parsed changes before rules filter them.
+
+    The counts (rows, rows without a user id) appear in the query's observed
+    metrics under ``<label>_<id>``.  The observation also keeps the rules'
+    filters above the parse: without it Catalyst pushes a filter on a parsed
+    field down through the parsing projections and copies the JSON parse
+    into the predicate, once per field it reads.
+    """
+    return parsed.observe(
+        f"{label}_{uuid.uuid4().hex[:8]}",
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(KEY).isNull()).alias("rows_without_user_id"),
+    )
+
+
 def english_only(df: DataFrame) -> DataFrame:
     """The ``valid_language`` rule: language exactly 'en'; NULL fails."""
     return df.where(F.coalesce(F.col("preferences.language") == F.lit("en"), F.lit(False)))
@@ -103,7 +121,7 @@ def winners(changes: DataFrame, language_rule: bool = True) -> DataFrame:
     ``changes`` come from :func:`profile_changes`.  The language rule runs
     before the NULL-key rule and before the winner is chosen.
     """
-    rows = changes.where(F.col("_change_type").isin(UPSERTS + [DELETE]))
+    rows = observed(changes, "current_state").where(F.col("_change_type").isin(UPSERTS + [DELETE]))
     if language_rule:
         rows = english_only(rows)
     rows = rows.where(F.col(KEY).isNotNull())
@@ -146,7 +164,8 @@ def history(changes: DataFrame, slice_micros: int | None = None) -> DataFrame:
     rows are cut into (see :mod:`ledgerline.operators.ordering`); by default
     every key is one slice.
     """
-    rows = changes.where(F.col("_change_type").isin(UPSERTS + [DELETE])).where(F.col(KEY).isNotNull())
+    rows = observed(changes, "history").where(F.col("_change_type").isin(UPSERTS + [DELETE]))
+    rows = rows.where(F.col(KEY).isNotNull())
     order = F.struct(*[F.col(c) for c in SEQUENCE])
     slice_col = ordering.time_slice("timestamp", slice_micros) if slice_micros else F.lit(0)
     rows = ordering.with_neighbour(rows, [KEY], order, sequence_struct(), slice_col, "__END_AT", "next")
@@ -219,7 +238,8 @@ def late_changes(changes: DataFrame, slice_versions: int | None = None) -> DataF
     lower commit versions; ``lag_ms`` the whole milliseconds from the row's
     message time to it.
     """
-    rows = changes.where(F.col("_change_type").isin(UPSERTS + [DELETE])).where(F.col(KEY).isNotNull())
+    rows = observed(changes, "late_changes").where(F.col("_change_type").isin(UPSERTS + [DELETE]))
+    rows = rows.where(F.col(KEY).isNotNull())
     slice_col = ordering.number_slice("_commit_version", slice_versions) if slice_versions else F.lit(0)
     rows = ordering.with_prior_max(rows, [KEY], "_commit_version", F.col("timestamp"), slice_col, "newest_before")
     late = rows.where(F.col("_change_type").isin(UPSERTS) & (F.col("newest_before") > F.col("timestamp")))

@@ -46,7 +46,7 @@ class CurrentStateStream:
         self.language_rule = language_rule
 
     def _candidates(self, parsed: DataFrame) -> DataFrame:
-        rows = parsed.where(F.col("_change_type").isin(cdc.UPSERTS + [DELETE]))
+        rows = cdc.observed(parsed, "current_state_batch").where(F.col("_change_type").isin(cdc.UPSERTS + [DELETE]))
         if self.language_rule:
             rows = cdc.english_only(rows)
         rows = rows.where(F.col(cdc.KEY).isNotNull())
@@ -90,7 +90,7 @@ class HistoryStream:
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = cdc.profile_changes(batch)
+        parsed = cdc.observed(cdc.profile_changes(batch), "history_batch")
         rows = parsed.where(F.col("_change_type").isin(cdc.UPSERTS + [DELETE])).where(F.col(cdc.KEY).isNotNull())
         rows.write.mode("overwrite").parquet(batch_folder(self.log_root, batch_id))
         done = [b for b in committed_batches(spark, self.log_root) if b <= batch_id]
