@@ -382,3 +382,31 @@ def _log_schema():
     fields = [f for f in CHANGE_SCHEMA.fields if f.name != "_commit_version"]
     return T.StructType(fields + [T.StructField("_commit_version", T.LongType())])
 
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------
+# Plain SQL statements of what some jobs return, over tables registered under
+# their names; the tests compare the jobs with them.
+
+PROFILE_COMMITS_SQL = """
+SELECT _change_type AS change_type, _commit_version AS commit_version, _commit_timestamp AS commit_timestamp,
+       COUNT(*) AS rcrd_cnt
+FROM bronze_changes GROUP BY ALL
+"""
+
+DELETED_RECORDS_AUDIT_SQL = """
+SELECT recordId, "key", "value", topic, "partition", "offset", "timestamp", timestampType, value_str, ingestTime,
+       _change_type AS change_type, _commit_version AS commit_version, _commit_timestamp AS commit_timestamp
+FROM bronze_changes WHERE _change_type = 'delete'
+"""
+
+ARCHIVE_FOLLOW_SQL = """
+SELECT recordId, "key", "value", topic, "partition", "offset", "timestamp", timestampType, value_str, ingestTime
+FROM bronze_changes
+WHERE _commit_version NOT IN (SELECT _commit_version FROM bronze_changes WHERE _change_type <> 'insert')
+"""
+
+HELLO_WORLD_SQL = """
+SELECT "key", "value", topic, "partition", "offset", "timestamp", timestampType, decode("value") AS value_str
+FROM topic_messages WHERE topic = 'hello-world'
+"""

@@ -180,3 +180,112 @@ def validate_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.violation_counts(validate_contract(spark, data_dir))
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------
+# Plain SQL statements of what some jobs return, over tables registered under
+# their names; the tests compare the jobs with them.
+
+_RAW = 'recordId, "key", "value", topic, "partition", "offset", "timestamp", timestampType, value_str, ingestTime'
+
+RAW_SNAPSHOT_SQL = f"""
+WITH steps AS (
+  SELECT {_RAW}, _commit_version AS v,
+         CASE WHEN _change_type = 'delete' THEN 0
+              WHEN _change_type IN ('insert', 'update_postimage') THEN 1 ELSE 2 END AS phase,
+         SUM(CASE WHEN _change_type IN ('insert', 'update_postimage') THEN 1 ELSE -1 END) AS step
+  FROM bronze_changes
+  WHERE _change_type IN ('insert', 'update_postimage', 'delete', 'update_preimage')
+  GROUP BY ALL
+), walk AS (
+  SELECT *, SUM(step) OVER (PARTITION BY {_RAW} ORDER BY v, phase
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+  FROM steps
+), held AS (
+  SELECT {_RAW}, SUM(step) - LEAST(0, MIN(running)) AS copies FROM walk GROUP BY ALL
+)
+SELECT {_RAW} FROM (SELECT {_RAW}, UNNEST(range(copies::BIGINT)) AS copy FROM held WHERE copies > 0)
+"""
+
+CHANGES_SINCE_SQL = """
+SELECT * FROM bronze_changes
+WHERE _commit_version >= (SELECT MIN(_commit_version) + (MAX(_commit_version) - MIN(_commit_version)) // 2
+                          FROM bronze_changes)
+"""
+
+COMMIT_HISTORY_SQL = """
+SELECT _commit_version AS version, MAX(_commit_timestamp) AS commit_timestamp,
+       SUM(CASE WHEN _change_type = 'insert' THEN 1 ELSE 0 END)::BIGINT AS inserted,
+       SUM(CASE WHEN _change_type = 'delete' THEN 1 ELSE 0 END)::BIGINT AS deleted,
+       SUM(CASE WHEN _change_type = 'update_postimage' THEN 1 ELSE 0 END)::BIGINT AS updated,
+       SUM(CASE WHEN _change_type = 'truncate' THEN 1 ELSE 0 END)::BIGINT AS truncated
+FROM bronze_changes GROUP BY _commit_version
+"""
+
+INGEST_LATENCY_SQL = f"""
+SELECT recordId, "partition", "offset", "timestamp", ingestTime,
+       epoch_us(ingestTime) // 1000 - epoch_us("timestamp") // 1000 AS latency_ms
+FROM ({RAW_SNAPSHOT_SQL})
+"""
+
+BATCH_LATENCY_SQL = f"""
+SELECT ingestTime, COUNT(*) AS rows, MIN(latency_ms) AS min_latency_ms, MAX(latency_ms) AS max_latency_ms,
+       AVG(latency_ms) AS avg_latency_ms
+FROM ({INGEST_LATENCY_SQL}) GROUP BY ingestTime
+"""
+
+LATENCY_REPORT_SQL = f"""
+SELECT AVG(epoch_us(ingestTime) // 1000 - epoch_us("timestamp") // 1000) AS avg_latency
+FROM (SELECT * FROM ({RAW_SNAPSHOT_SQL})
+      ORDER BY "timestamp" DESC, "partition" ASC, "offset" DESC, ingestTime ASC LIMIT 1000)
+"""
+
+OFFSET_COVERAGE_SQL = """
+SELECT topic, "partition", MIN("offset") AS first_offset, MAX("offset") AS last_offset,
+       COUNT(DISTINCT "offset") AS messages,
+       MAX("offset") - MIN("offset") + 1 - COUNT(DISTINCT "offset") AS missing,
+       COUNT(*) - COUNT(DISTINCT "offset") AS repeats
+FROM topic_messages GROUP BY topic, "partition"
+"""
+
+DELETE_REQUEST_MATCHES_SQL = f"""
+SELECT r.request_id, COUNT(s."offset") AS matched
+FROM delete_requests r
+LEFT JOIN ({RAW_SNAPSHOT_SQL}) s
+  ON s."offset" = r."offset"
+ AND (r.topic IS NULL OR s.topic = r.topic)
+ AND (r."partition" IS NULL OR s."partition" = r."partition")
+GROUP BY r.request_id
+"""
+
+DELETED_RECORD_COUNT_SQL = "SELECT COUNT(*) AS cnt FROM bronze_changes WHERE _change_type = 'delete'"
+
+FIRST_ARCHIVE_COPIES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY recordId ORDER BY ingestTime) AS rn FROM archive_records
+) WHERE rn = 1
+"""
+
+RESTORE_WITHOUT_DELETED_SQL = f"""
+SELECT * FROM ({FIRST_ARCHIVE_COPIES_SQL})
+WHERE recordId NOT IN (SELECT recordId FROM bronze_changes WHERE _change_type = 'delete')
+"""
+
+RESTORED_DELETED_ROWS_SQL = f"""
+SELECT * FROM ({FIRST_ARCHIVE_COPIES_SQL})
+WHERE recordId IN (SELECT recordId FROM bronze_changes WHERE _change_type = 'delete')
+"""
+
+REPLAY_DUPLICATES_SQL = """
+SELECT recordId, COUNT(*) AS copies, COUNT(DISTINCT ingestTime) AS ingest_times,
+       MIN(ingestTime) AS first_ingest, MAX(ingestTime) AS last_ingest
+FROM archive_records GROUP BY recordId HAVING COUNT(*) > 1
+"""
+
+TOPIC_TABLE_NAMES_SQL = """
+SELECT topic, raw_table, archive_table, COUNT(*) OVER (PARTITION BY raw_table) > 1 AS collides
+FROM (SELECT topic,
+             replace(replace(topic, '-', '_'), '.', '_') || '_bronze' AS raw_table,
+             replace(replace(topic, '-', '_'), '.', '_') || '_sink' AS archive_table
+      FROM topic_catalog)
+"""
