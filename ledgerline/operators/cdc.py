@@ -167,14 +167,14 @@ def history(changes: DataFrame, slice_micros: int | None = None) -> DataFrame:
     rows = observed(changes, "history").where(F.col("_change_type").isin(UPSERTS + [DELETE]))
     rows = rows.where(F.col(KEY).isNotNull())
     order = F.struct(*[F.col(c) for c in SEQUENCE])
-    slice_col = ordering.time_slice("timestamp", slice_micros) if slice_micros else F.lit(0)
+    slice_col = ordering.time_slice("timestamp", slice_micros) if slice_micros else None
     rows = ordering.with_neighbour(rows, [KEY], order, sequence_struct(), slice_col, "__END_AT", "next")
     return rows.where(F.col("_change_type") != DELETE).select(
         *PROFILE_COLUMNS, sequence_struct().alias("__START_AT"), "__END_AT"
     )
 
 
-def history_slice_micros(changes: DataFrame, rows_per_slice: int = ordering.ROWS_PER_SLICE) -> int:
+def history_slice_micros(changes: DataFrame, rows_per_slice: int = ordering.ROWS_PER_SLICE) -> int | None:
     """Slice width for :func:`history` from the feed's message-time spread."""
     return ordering.slice_width(changes, F.unix_micros("timestamp"), rows_per_slice)
 
@@ -202,7 +202,7 @@ def changes_only(hist: DataFrame, slice_micros: int | None = None) -> DataFrame:
     order = F.struct(
         F.col("__START_AT"), F.col("source.partition"), F.col("source.offset"), F.col("source.ingestTime")
     )
-    slice_col = ordering.time_slice(F.col("__START_AT.timestamp"), slice_micros) if slice_micros else F.lit(0)
+    slice_col = ordering.time_slice(F.col("__START_AT.timestamp"), slice_micros) if slice_micros else None
     tracked = F.struct(*[F.col(c) for c in TRACKED])
     prev_value = F.struct(tracked.alias("t"), F.col("__END_AT").alias("e"))
     x = ordering.with_neighbour(hist, [KEY], order, prev_value, slice_col, "_prev", "prev")
@@ -240,7 +240,7 @@ def late_changes(changes: DataFrame, slice_versions: int | None = None) -> DataF
     """
     rows = observed(changes, "late_changes").where(F.col("_change_type").isin(UPSERTS + [DELETE]))
     rows = rows.where(F.col(KEY).isNotNull())
-    slice_col = ordering.number_slice("_commit_version", slice_versions) if slice_versions else F.lit(0)
+    slice_col = ordering.number_slice("_commit_version", slice_versions) if slice_versions else None
     rows = ordering.with_prior_max(rows, [KEY], "_commit_version", F.col("timestamp"), slice_col, "newest_before")
     late = rows.where(F.col("_change_type").isin(UPSERTS) & (F.col("newest_before") > F.col("timestamp")))
     return late.select(
@@ -253,7 +253,7 @@ def late_changes(changes: DataFrame, slice_versions: int | None = None) -> DataF
     )
 
 
-def version_slice_width(changes: DataFrame, rows_per_slice: int = ordering.ROWS_PER_SLICE) -> int:
+def version_slice_width(changes: DataFrame, rows_per_slice: int = ordering.ROWS_PER_SLICE) -> int | None:
     return ordering.slice_width(changes, F.col("_commit_version"), rows_per_slice)
 
 

@@ -22,15 +22,16 @@ ROWS_PER_SLICE = 2_000_000
 SLICE = "_slice"
 
 
-def slice_width(df: DataFrame, measure: Column, rows_per_slice: int = ROWS_PER_SLICE) -> int:
+def slice_width(df: DataFrame, measure: Column, rows_per_slice: int = ROWS_PER_SLICE) -> int | None:
     """Width of ``measure`` ranges holding about ``rows_per_slice`` rows of all keys together.
 
     Any key's share of a range is then at most that many rows, as long as
     its rows spread over the measure no more densely than all rows do.
+    None when all rows fit in one slice, so no key needs cutting.
     """
     n, lo, hi = df.agg(F.count(F.lit(1)), F.min(measure), F.max(measure)).first()
-    if not n or lo is None:
-        return 1
+    if not n or lo is None or n <= rows_per_slice:
+        return None
     span = int(hi) - int(lo) + 1
     return max(1, math.ceil(span * rows_per_slice / n))
 
@@ -50,18 +51,22 @@ def with_neighbour(
     keys: Sequence[str],
     order: Column,
     value: Column,
-    slice_col: Column,
+    slice_col: Column | None,
     name: str,
     direction: str = "next",
 ) -> DataFrame:
     """Add ``name``: ``value`` of the next (or previous) row of the same key in ``order``.
 
-    ``slice_col`` must not decrease along ``order`` within a key.  NULL when
-    the row is the key's last (or first).
+    ``slice_col`` must not decrease along ``order`` within a key; None runs
+    one plain window per key.  NULL when the row is the key's last (or first).
     """
     if direction not in ("next", "prev"):
         raise ValueError("direction is 'next' or 'prev'")
     keys = list(keys)
+    if slice_col is None:
+        w = Window.partitionBy(*keys).orderBy(order)
+        step = F.lead(value, 1) if direction == "next" else F.lag(value, 1)
+        return df.withColumn(name, step.over(w))
     x = df.withColumn(SLICE, slice_col)
     w_in = Window.partitionBy(*keys, SLICE).orderBy(order)
     wrapped = F.struct(value.alias("v"))
@@ -89,7 +94,7 @@ def with_prior_max(
     keys: Sequence[str],
     order: str,
     value: Column,
-    slice_col: Column,
+    slice_col: Column | None,
     name: str,
     include_current: bool = False,
 ) -> DataFrame:
@@ -100,6 +105,14 @@ def with_prior_max(
     including the current one.  NULL when there is none.
     """
     keys = list(keys)
+    if slice_col is None:
+        w = Window.partitionBy(*keys).orderBy(order)
+        w = (
+            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            if include_current
+            else w.rangeBetween(Window.unboundedPreceding, -1)
+        )
+        return df.withColumn(name, F.max(value).over(w))
     x = df.withColumn(SLICE, slice_col)
     w_in = Window.partitionBy(*keys, SLICE).orderBy(order)
     w_in = (

@@ -20,9 +20,9 @@ def test_next_and_previous(spark):
     order = F.struct(F.col("t"), F.col("v"))
     w = Window.partitionBy("k").orderBy("t", "v")
     want = df.select("k", "t", "v", F.lead("v").over(w).alias("n"), F.lag("v").over(w).alias("p"))
-    for width in [1, 13, 500, 10**6]:
-        got = ordering.with_neighbour(df, ["k"], order, F.col("v"), ordering.number_slice("t", width), "n", "next")
-        got = ordering.with_neighbour(got, ["k"], order, F.col("v"), ordering.number_slice("t", width), "p", "prev")
+    for width in [None, 1, 13, 500, 10**6]:
+        got = ordering.with_neighbour(df, ["k"], order, F.col("v"), ordering.number_slice("t", width) if width else None, "n", "next")
+        got = ordering.with_neighbour(got, ["k"], order, F.col("v"), ordering.number_slice("t", width) if width else None, "p", "prev")
         assert got.select("k", "t", "v", "n", "p").exceptAll(want).count() == 0
 
 
@@ -30,13 +30,14 @@ def test_prior_max(spark):
     df = _data(spark).withColumn("ver", F.col("t") % 37)
     strict = Window.partitionBy("k").orderBy("ver").rangeBetween(Window.unboundedPreceding, -1)
     want = df.select("k", "t", "v", "ver", F.max("t").over(strict).alias("m"))
-    for width in [1, 5, 100]:
-        got = ordering.with_prior_max(df, ["k"], "ver", F.col("t"), ordering.number_slice("ver", width), "m")
+    for width in [None, 1, 5, 100]:
+        got = ordering.with_prior_max(df, ["k"], "ver", F.col("t"), ordering.number_slice("ver", width) if width else None, "m")
         assert got.select("k", "t", "v", "ver", "m").exceptAll(want).count() == 0
 
 
 def test_slice_width_bounds_rows(spark):
     df = _data(spark)
     width = ordering.slice_width(df, F.col("t"), rows_per_slice=100)
+    assert ordering.slice_width(df, F.col("t"), rows_per_slice=10**9) is None
     biggest = df.groupBy("k", ordering.number_slice("t", width).alias("s")).count().agg(F.max("count")).first()[0]
     assert biggest <= 200
