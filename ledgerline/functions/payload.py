@@ -218,3 +218,31 @@ def with_contract_violations(df: DataFrame, value: str = "value", name: str = "v
         F.array_compact(F.array(*missing, *types, *formats))
     )
     return staged.withColumn(name, codes).drop(*_temp_columns())
+
+
+def with_unreadable_reason(df: DataFrame, text: str = "value_str", name: str = "reason") -> DataFrame:
+    """Add ``name``: why strict reading rejects the payload in ``text``, or NULL.
+
+    ``not_an_object`` when the text is not braces around a JSON object;
+    ``malformed_or_repeated_key`` when it does not parse as exactly one
+    object without repeated keys; otherwise ``type:F`` or ``format:F`` for
+    the first field, in contract order, that cannot be read as its type.
+    NULL payloads and readable ones give NULL.
+    """
+    t = F.col(text)
+    staged = _stage_fields(df, t)
+    bare = F.btrim(t, F.lit(JSON_SPACE))
+    checks = [(p, _container(p), f"type:{p}") for p in STRING_FIELDS]
+    checks.append(("registration_date", _present("registration_date") & _date("registration_date").isNull(), "format:registration_date"))
+    checks.append(("last_login", _present("last_login") & _timestamp("last_login").isNull(), "format:last_login"))
+    checks.append(("preferences", _present("preferences") & ~_is_object("preferences"), "type:preferences"))
+    checks += [(p, _is_object("preferences") & _container(p), f"type:{p}") for p in NESTED_FIELDS]
+    order = {p: i for i, p in enumerate(CONTRACT_FIELDS)}
+    field_reason = F.coalesce(*[F.when(bad, F.lit(code)) for _, bad, code in sorted(checks, key=lambda c: order[c[0]])])
+    reason = (
+        F.when(t.isNull(), F.lit(None).cast("string"))
+        .when(~(bare.startswith("{") & bare.endswith("}")), F.lit("not_an_object"))
+        .when(F.col(_V).isNull(), F.lit("malformed_or_repeated_key"))
+        .otherwise(field_reason)
+    )
+    return staged.withColumn(name, reason).drop(*_temp_columns())

@@ -55,6 +55,19 @@ def parse_payload_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.profile_changes(feed(spark, data_dir), strict=True).select(*PARSED_COLUMNS)
 
 
+def unreadable_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change rows strict parsing would reject, each with the first reason.
+
+    Lists what makes :func:`parse_payload_strict` fail, so the offending
+    rows can be fixed, quarantined or deleted before a strict run.
+    """
+    from ledgerline.functions.payload import with_unreadable_reason
+
+    rows = feed(spark, data_dir).select("recordId", "_change_type", "_commit_version", "value_str")
+    checked = with_unreadable_reason(cdc.spread(rows), "value_str")
+    return checked.where(F.col("reason").isNotNull()).select("recordId", "_change_type", "_commit_version", "reason")
+
+
 # -- current state ---------------------------------------------------------
 def write_current_state(parsed: DataFrame, out_path: str) -> dict[str, int]:
     """Write the current-state table and return the rows each rule dropped.

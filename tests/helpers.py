@@ -1,4 +1,4 @@
-"""Builders of small change feeds for tests."""
+"""Builders of small, made-up change feeds for tests."""
 
 from __future__ import annotations
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.payload import with_contract_violations, with_profile_fields
 
+# A made-up, well-formed profile payload.
 GOOD = (
     '{"user_id":"u1","first_name":"Ana","last_name":"Lee","email":"ana@example.com",'
     '"registration_date":"2023-02-28","last_login":"2026-03-10T21:16:12.818000350+02:00",'
@@ -122,3 +123,24 @@ def test_record_id_null_and_empty_key_differ(spark):
     df = spark.createDataFrame([(None, b"v", "t", 0, 1, ts, 0), (bytearray(b""), b"v", "t", 0, 1, ts, 0)], MESSAGE_SCHEMA)
     ids = [r[0] for r in df.select(record_id()).collect()]
     assert ids[0] != ids[1]
+
+
+def test_unreadable_reasons_match_strict_mode(spark):
+    from ledgerline.functions.payload import with_unreadable_reason
+
+    df = spark.createDataFrame([(k, v) for k, v in CASES.items()], "case string, value_str string")
+    reasons = {r["case"]: r["reason"] for r in with_unreadable_reason(df, "value_str").collect()}
+    assert reasons["good"] is None and reasons["null"] is None and reasons["json_null"] is None
+    assert reasons["array"] == "not_an_object"
+    assert reasons["duplicate"] == "malformed_or_repeated_key"
+    assert reasons["trailing"] == "malformed_or_repeated_key"
+    assert reasons["object"] == "type:user_id"
+    assert reasons["bad_date"] == "format:registration_date"
+    assert reasons["spaced"] == "type:preferences"
+    for case, reason in reasons.items():
+        one = df.where(df.case == case)
+        if reason is None:
+            assert with_profile_fields(one, "value_str", strict=True, label="case").count() == 1
+        else:
+            with pytest.raises(Exception, match="unreadable profile payload"):
+                with_profile_fields(one, "value_str", strict=True, label="case").collect()
