@@ -49,23 +49,25 @@ class CurrentStateStream:
         rows = cdc.observed(parsed, "current_state_batch").where(F.col("_change_type").isin(cdc.UPSERTS + [DELETE]))
         if self.language_rule:
             rows = cdc.english_only(rows)
-        rows = rows.where(F.col(cdc.KEY).isNotNull())
-        truncates = parsed.where(F.col("_change_type") == TRUNCATE)
-        return rows.select(*STATE_COLUMNS).unionByName(truncates.select(*STATE_COLUMNS))
+        return rows.where(F.col(cdc.KEY).isNotNull()).select(*STATE_COLUMNS)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        merged = self._candidates(cdc.profile_changes(batch))
+        parsed = cdc.profile_changes(batch)
+        is_trunc = F.col("_change_type") == TRUNCATE
+        keys = self._candidates(parsed)
+        # Truncate rows are filtered on a raw column, so only they are parsed again.
+        truncs = parsed.where(is_trunc).select(*STATE_COLUMNS)
         prev = _latest_before(spark, self.state_root, batch_id)
         if prev is not None:
-            merged = prev.select(*STATE_COLUMNS).unionByName(merged)
-        is_trunc = F.col("_change_type") == TRUNCATE
-        point = merged.where(is_trunc).select(F.max(cdc.sequence_struct())).scalar()
+            prev = prev.select(*STATE_COLUMNS)
+            keys = prev.where(~is_trunc).unionByName(keys)
+            truncs = prev.where(is_trunc).unionByName(truncs)
+        point = truncs.select(F.max(cdc.sequence_struct())).scalar()
         order = [F.col(c).desc() for c in cdc.SEQUENCE]
-        keys = merged.where(~is_trunc)
         keys = keys.withColumn("_rank", F.row_number().over(Window.partitionBy(cdc.KEY).orderBy(*order)))
         keys = keys.where((F.col("_rank") == 1) & (point.isNull() | (cdc.sequence_struct() > point))).drop("_rank")
-        latest_trunc = merged.where(is_trunc).orderBy(*order).limit(1)
+        latest_trunc = truncs.orderBy(*order).limit(1)
         keys.unionByName(latest_trunc).write.mode("overwrite").parquet(batch_folder(self.state_root, batch_id))
 
     def run(self, changes_stream: DataFrame, checkpoint: str | None = None) -> None:
