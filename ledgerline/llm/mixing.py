@@ -7,6 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.graph import stored
+
+#: Sources up to which the table with a row for each one is sent to all executors.
+MOST_BROADCAST = 100_000
 #: Ranges of sampling keys whose sizes are summed apart; only the documents of one range per source are sorted.
 RANGES = 4096
 
@@ -80,7 +84,8 @@ def mix(
     docs = docs.drop("source_size", "target", "times", "taken", "_key", "_range", "_source").withColumn("size", word_count(text))
     docs = docs.withColumn("_key", sampling_key(F.col(id_column), plain_quality(text, words) if quality is None else quality, seed))
     docs = docs.withColumn("_range", F.floor((1 - F.exp(-F.col("_key"))) * RANGES)).withColumn("_source", F.col(source_column))
-    rows = docs.select(F.col("_source").alias("source"), F.col("_range").alias("range"), F.struct(F.col("_key"), F.col(id_column).alias("id")).alias("place"), "size")
+    place = F.struct(F.col("_key"), F.col(id_column).alias("id"))
+    rows = stored(docs.select(F.col("_source").alias("source"), F.col("_range").alias("range"), place.alias("place"), "size"), "sizes")
 
     ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     sources = targets(cyclic_weights(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights), share, most_epochs)
@@ -95,8 +100,11 @@ def mix(
     middle = F.col("before") + F.sum("size").over(Window.partitionBy("s").orderBy("place")) - F.col("size") / 2
     ends = edge.withColumn("taken", middle <= F.col("rest")).groupBy("s", "last").agg(F.max(F.when(F.col("taken"), F.col("place"))).alias("end"))
     plan = sources.join(ends, F.col("source").eqNullSafe(F.col("s")), "left").select(F.col("source").alias("_of"), "source_size", "target", "epochs", "last", "end")
+    # Where the plan is small, no text leaves its task, however large its source.
+    plan = stored(plan, "mix")
+    plan = F.broadcast(plan) if plan.count() <= MOST_BROADCAST else plan
 
-    sampled = (F.col("_range") < F.col("last")) | ((F.col("_range") == F.col("last")) & (F.struct(F.col("_key"), F.col(id_column).alias("id")) <= F.col("end")))
+    sampled = (F.col("_range") < F.col("last")) | ((F.col("_range") == F.col("last")) & (place <= F.col("end")))
     mixed = docs.join(plan, F.col("_source").eqNullSafe(F.col("_of")))
     mixed = mixed.withColumn("times", F.col("epochs") + F.coalesce(sampled, F.lit(False)).cast("long")).withColumn("taken", F.col("times") * F.col("size"))
     return mixed.drop("_key", "_range", "_source", "_of", "epochs", "last", "end")
