@@ -20,6 +20,9 @@ from ledgerline.llm.bestfit import best_fit_decreasing
 from ledgerline.llm.bpe import encoder
 from ledgerline.llm.ragged import bounded, offsets_of, strings
 
+#: Tokens of documents that are packed at a time.
+PACKED_TOGETHER = 1 << 20
+
 
 def read_tokenizer(path: str) -> str:
     """The text of a tokenizer's JSON file, which the other functions take."""
@@ -44,7 +47,12 @@ def _batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int
         texts = strings(batch.column(1))
         for part in bounded(texts):
             ids, offsets = encoder(tokenizer_json).encode(texts[part])
-            yield batch.column(0)[part], np.insert(ids, offsets[1:], end_id).astype("<u4"), offsets + np.arange(len(offsets))
+            ids, offsets, doc_ids = np.insert(ids, offsets[1:], end_id).astype("<u4"), offsets + np.arange(len(offsets)), batch.column(0)[part]
+            start = 0
+            while start < len(doc_ids):
+                stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + PACKED_TOGETHER, "right")) - 1)
+                yield doc_ids[start:stop], ids[offsets[start] : offsets[stop]], offsets[start : stop + 1] - offsets[start]
+                start = stop
 
 
 def _pieces(lengths: np.ndarray, window: int, piece: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
