@@ -36,11 +36,11 @@ from ledgerline.schemas import PREFERENCES_TYPE, PROFILE_FIELDS
 # JSON white space, trimmed before checking that a payload is one object.
 JSON_SPACE = " \t\n\r"
 # A calendar date, as 'yyyy-MM-dd'.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # An RFC 3339 / ISO-8601 date-time with optional fraction and a zone.
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})$"
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})\z"
 # One '@' with a non-empty local part, a domain holding a dot, no white space.
-EMAIL_TEXT = r"^[^@\s]+@[^@\s]*\.[^@\s]*$"
+EMAIL_TEXT = r"^[^@\s]+@[^@\s]*\.[^@\s]*\z"
 
 STRING_FIELDS = ["user_id", "first_name", "last_name", "email", "subscription_level"]
 NESTED_FIELDS = ["preferences.language", "preferences.notifications"]

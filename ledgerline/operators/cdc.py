@@ -62,25 +62,10 @@ def profile_changes(changes: DataFrame, strict: bool = False) -> DataFrame:
     fails the job on the first unreadable payload.
     """
     keep = ["recordId", *POSITION, "_change_type", "_commit_version", "_commit_timestamp"]
-    rows = spread(changes.select(*keep, "value_str"))
-    x = with_profile_fields(rows, "value_str", strict=strict, label="recordId")
+    x = with_profile_fields(changes.select(*keep, "value_str"), "value_str", strict=strict, label="recordId")
     return x.select(*keep, source_struct(), *PROFILE_FIELDS)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that yields fewer tasks than the session has cores.
-
-    JSON parsing is CPU-bound; a large input already has one task per file
-    split and is left as it is.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def observed(parsed: DataFrame, label: str) -> DataFrame:
     """Record row counts of parsed changes before rules filter them.
 
@@ -131,13 +116,14 @@ def winners(changes: DataFrame, language_rule: bool = True) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def current_state(changes: DataFrame, language_rule: bool = True, expect_last: bool = False) -> DataFrame:
+def current_state(changes: DataFrame, language_rule: bool = True, expect_last: bool = False, raw: DataFrame | None = None) -> DataFrame:
     """The current-state table (SCD type 1): one row per remaining key.
 
     ``language_rule`` applies the English rule before choosing winners;
-    ``expect_last`` applies it to the winners instead.
+    ``expect_last`` applies it to the winners instead.  ``raw`` is the feed
+    before parsing; truncates are then found there, without a second parse.
     """
-    point = truncate_point(changes)
+    point = truncate_point(changes if raw is None else raw)
     w = winners(changes, language_rule=language_rule and not expect_last)
     out = w.where((F.col("_change_type") != DELETE) & _after(point))
     if expect_last:
@@ -145,9 +131,9 @@ def current_state(changes: DataFrame, language_rule: bool = True, expect_last: b
     return out.select(*PROFILE_COLUMNS)
 
 
-def removed_keys(changes: DataFrame, language_rule: bool = True) -> DataFrame:
-    """Keys whose winning change is a delete not followed by a truncate."""
-    point = truncate_point(changes)
+def removed_keys(changes: DataFrame, language_rule: bool = True, raw: DataFrame | None = None) -> DataFrame:
+    """Keys whose winning change is a delete not followed by a truncate; ``raw`` as in :func:`current_state`."""
+    point = truncate_point(changes if raw is None else raw)
     w = winners(changes, language_rule=language_rule)
     return w.where((F.col("_change_type") == DELETE) & _after(point)).select(
         KEY,
@@ -157,28 +143,17 @@ def removed_keys(changes: DataFrame, language_rule: bool = True) -> DataFrame:
     )
 
 
-def history(changes: DataFrame, slice_micros: int | None = None) -> DataFrame:
-    """The history table (SCD type 2): every upsert as a version with its interval.
-
-    ``slice_micros`` sets the message-time width of the slices each key's
-    rows are cut into (see :mod:`ledgerline.operators.ordering`); by default
-    every key is one slice.
-    """
+def history(changes: DataFrame) -> DataFrame:
+    """The history table (SCD type 2): every upsert as a version with its interval."""
     rows = observed(changes, "history").where(F.col("_change_type").isin(UPSERTS + [DELETE]))
-    rows = rows.where(F.col(KEY).isNotNull())
     order = F.struct(*[F.col(c) for c in SEQUENCE])
-    slice_col = ordering.time_slice("timestamp", slice_micros) if slice_micros else None
-    rows = ordering.with_neighbour(rows, [KEY], order, sequence_struct(), slice_col, "__END_AT", "next")
+    rows = ordering.in_slices(rows.where(F.col(KEY).isNotNull()), [KEY], order)
+    rows = ordering.with_neighbour(rows, [KEY], order, sequence_struct(), "__END_AT", "next")
     return rows.where(F.col("_change_type") != DELETE).select(
         *PROFILE_COLUMNS, sequence_struct().alias("__START_AT"), "__END_AT"
     )
 
 
-def history_slice_micros(changes: DataFrame, rows_per_slice: int = ordering.ROWS_PER_SLICE) -> int | None:
-    """Slice width for :func:`history` from the feed's message-time spread."""
-    return ordering.slice_width(changes, F.unix_micros("timestamp"), rows_per_slice)
-
-
 def open_versions(hist: DataFrame) -> DataFrame:
     """History rows still open, without the interval columns."""
     return hist.where(F.col("__END_AT").isNull()).select(*PROFILE_COLUMNS)
@@ -191,7 +166,7 @@ def as_of(hist: DataFrame, at: Column) -> DataFrame:
     return hist.where(start_ok & end_ok).select(*PROFILE_COLUMNS)
 
 
-def changes_only(hist: DataFrame, slice_micros: int | None = None) -> DataFrame:
+def changes_only(hist: DataFrame) -> DataFrame:
     """History with runs of unchanged, back-to-back versions merged into one.
 
     A run continues while the tracked columns stay equal (NULL equal to
@@ -202,17 +177,17 @@ def changes_only(hist: DataFrame, slice_micros: int | None = None) -> DataFrame:
     order = F.struct(
         F.col("__START_AT"), F.col("source.partition"), F.col("source.offset"), F.col("source.ingestTime")
     )
-    slice_col = ordering.time_slice(F.col("__START_AT.timestamp"), slice_micros) if slice_micros else None
     tracked = F.struct(*[F.col(c) for c in TRACKED])
     prev_value = F.struct(tracked.alias("t"), F.col("__END_AT").alias("e"))
-    x = ordering.with_neighbour(hist, [KEY], order, prev_value, slice_col, "_prev", "prev")
+    x = ordering.with_neighbour(ordering.in_slices(hist, [KEY], order), [KEY], order, prev_value, "_prev", "prev")
     starts = (
         F.col("_prev").isNull()
         | ~F.col("_prev.e").eqNullSafe(F.col("__START_AT"))
         | ~F.col("_prev.t").eqNullSafe(tracked)
     )
-    x = _carry_run_start(x.withColumn("_start_order", F.when(starts, order)), order, slice_col)
-    last =F.max(F.struct(order.alias("o"), *[F.col(c) for c in HISTORY_COLUMNS if c != KEY])).alias("_last")
+    # The order of the latest run start at or before each row names its run.
+    x = ordering.with_running_max(x, [KEY], order, F.when(starts, order), "_run")
+    last = F.max(F.struct(order.alias("o"), *[F.col(c) for c in HISTORY_COLUMNS if c != KEY])).alias("_last")
     merged = x.groupBy(KEY, "_run").agg(last)
     return merged.select(
         KEY,
@@ -223,15 +198,7 @@ def changes_only(hist: DataFrame, slice_micros: int | None = None) -> DataFrame:
     ).select(*HISTORY_COLUMNS)
 
 
-def _carry_run_start(x: DataFrame, order: Column, slice_col: Column) -> DataFrame:
-    """Add ``_run``: the order of the latest run start at or before each row."""
-    x = x.withColumn("_order", order)
-    return ordering.with_prior_max(
-        x, [KEY], "_order", F.col("_start_order"), slice_col, "_run", include_current=True
-    ).drop("_order", "_start_order", "_prev")
-
-
-def late_changes(changes: DataFrame, slice_versions: int | None = None) -> DataFrame:
+def late_changes(changes: DataFrame) -> DataFrame:
     """Upserts committed after a change of the same key with a greater message time.
 
     ``newest_before`` is the greatest message time among the key's changes in
@@ -239,9 +206,8 @@ def late_changes(changes: DataFrame, slice_versions: int | None = None) -> DataF
     message time to it.
     """
     rows = observed(changes, "late_changes").where(F.col("_change_type").isin(UPSERTS + [DELETE]))
-    rows = rows.where(F.col(KEY).isNotNull())
-    slice_col = ordering.number_slice("_commit_version", slice_versions) if slice_versions else None
-    rows = ordering.with_prior_max(rows, [KEY], "_commit_version", F.col("timestamp"), slice_col, "newest_before")
+    rows = rows.where(F.col(KEY).isNotNull()).select(KEY, "recordId", "timestamp", "_commit_version", "_change_type")
+    rows = ordering.with_earlier_max(rows, [KEY], "_commit_version", F.col("timestamp"), "newest_before")
     late = rows.where(F.col("_change_type").isin(UPSERTS) & (F.col("newest_before") > F.col("timestamp")))
     return late.select(
         KEY,
@@ -253,10 +219,6 @@ def late_changes(changes: DataFrame, slice_versions: int | None = None) -> DataF
     )
 
 
-def version_slice_width(changes: DataFrame, rows_per_slice: int = ordering.ROWS_PER_SLICE) -> int | None:
-    return ordering.slice_width(changes, F.col("_commit_version"), rows_per_slice)
-
-
 def state_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Keys added ('insert'), removed ('delete') or changed ('update') between two current states."""
     b = before.select(KEY, F.struct(*PROFILE_COLUMNS).alias("_b"))

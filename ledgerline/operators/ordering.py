@@ -2,130 +2,77 @@
 
 A window partitioned by a key sends all of that key's rows to one task; with
 one user sending a large share of all messages that task becomes the whole
-job.  These helpers cut each key's ordered rows into slices, ranges of a
-monotone function of the order (message time, commit version), whose width
-is chosen so a slice of even the largest key stays near ``rows_per_slice``
-rows.  The window runs per (key, slice); a small table with one row per
-(key, slice) carries what crosses slice borders.  For small inputs there is
-one slice and the plan is a plain window.
+job.  :func:`in_slices` therefore cuts the rows, sorted by key and order, into
+ranges of about equal row counts, wherever they lie: a key with many rows gets
+many slices, also if most of them fall in one instant.  The window runs per
+(key, slice); a small table with one row per (key, slice) carries what crosses
+slice borders.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 2_000_000
+from ledgerline.sources.tables import stored
+
 SLICE = "_slice"
 
 
-def slice_width(df: DataFrame, measure: Column, rows_per_slice: int = ROWS_PER_SLICE) -> int | None:
-    """Width of ``measure`` ranges holding about ``rows_per_slice`` rows of all keys together.
+def in_slices(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """``df`` with the slice of each row, stored so that every later read finds the same borders.
 
-    Any key's share of a range is then at most that many rows, as long as
-    its rows spread over the measure no more densely than all rows do.
-    None when all rows fit in one slice, so no key needs cutting.
+    Borders come from a sample of the rows.  There are as many slices as the
+    session has shuffle partitions, fewer for small inputs.
     """
-    n, lo, hi = df.agg(F.count(F.lit(1)), F.min(measure), F.max(measure)).first()
-    if not n or lo is None or n <= rows_per_slice:
-        return None
-    span = int(hi) - int(lo) + 1
-    return max(1, math.ceil(span * rows_per_slice / n))
-
-
-def time_slice(ts: str | Column, width_micros: int) -> Column:
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / F.lit(width_micros))
+    return stored(df.repartitionByRange(*[F.col(k) for k in keys], order).withColumn(SLICE, F.spark_partition_id()), "slices")
 
 
-def number_slice(x: str | Column, width: int) -> Column:
-    c = F.col(x) if isinstance(x, str) else x
-    return F.floor(c / F.lit(width))
-
-
-def with_neighbour(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Column,
-    value: Column,
-    slice_col: Column | None,
-    name: str,
-    direction: str = "next",
-) -> DataFrame:
+def with_neighbour(sliced: DataFrame, keys: Sequence[str], order: Column, value: Column, name: str, direction: str = "next") -> DataFrame:
     """Add ``name``: ``value`` of the next (or previous) row of the same key in ``order``.
 
-    ``slice_col`` must not decrease along ``order`` within a key; None runs
-    one plain window per key.  NULL when the row is the key's last (or first).
+    ``sliced`` comes from :func:`in_slices` with the same keys and order.
+    NULL when the row is the key's last (or first).
     """
     if direction not in ("next", "prev"):
         raise ValueError("direction is 'next' or 'prev'")
-    keys = list(keys)
-    if slice_col is None:
-        w = Window.partitionBy(*keys).orderBy(order)
-        step = F.lead(value, 1) if direction == "next" else F.lag(value, 1)
-        return df.withColumn(name, step.over(w))
-    x = df.withColumn(SLICE, slice_col)
-    w_in = Window.partitionBy(*keys, SLICE).orderBy(order)
+    shift = F.lead if direction == "next" else F.lag
     wrapped = F.struct(value.alias("v"))
-    step = F.lead(wrapped, 1) if direction == "next" else F.lag(wrapped, 1)
-    x = x.withColumn("_in_slice", step.over(w_in))
+    x = sliced.withColumn("_in_slice", shift(wrapped, 1).over(Window.partitionBy(*keys, SLICE).orderBy(order)))
 
     # The first (for 'next') or last (for 'prev') row of every slice, then the
-    # value of the adjacent non-empty slice of the same key.
+    # value of the adjacent slice of the same key.
     edge = F.min if direction == "next" else F.max
-    per_slice = x.groupBy(*keys, SLICE).agg(edge(F.struct(order.alias("o"), value.alias("v"))).alias("_edge"))
-    w_slices = Window.partitionBy(*keys).orderBy(SLICE)
-    edge_v = F.struct(F.col("_edge.v").alias("v"))
-    across = F.lead(edge_v, 1) if direction == "next" else F.lag(edge_v, 1)
-    per_slice = per_slice.select(*keys, SLICE, across.over(w_slices).alias("_across"))
-
-    return (
-        x.join(per_slice, [*keys, SLICE], "left")
-        .withColumn(name, F.coalesce(F.col("_in_slice"), F.col("_across")).getField("v"))
-        .drop(SLICE, "_in_slice", "_across")
-    )
-
-
-def with_prior_max(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    value: Column,
-    slice_col: Column | None,
-    name: str,
-    include_current: bool = False,
-) -> DataFrame:
-    """Add ``name``: the greatest ``value`` among the same key's earlier rows.
-
-    Without ``include_current`` earlier means a strictly lower ``order``
-    (a whole number, such as a commit version); with it, every row up to and
-    including the current one.  NULL when there is none.
+    per_slice = sliced.groupBy(*keys, SLICE).agg(edge(F.struct(order.alias("o"), value.alias("v"))).alias("_edge"))
+    across = shift(F.struct(F.col("_edge.v").alias("v")), 1).over(Window.partitionBy(*keys).orderBy(SLICE))
+    per_slice = per_slice.select(*keys, SLICE, across.alias("_across"))
+    x = x.join(per_slice, [*keys, SLICE], "left")
+    return x.withColumn(name, F.coalesce("_in_slice", "_across").getField("v")).drop("_in_slice", "_across")
+
+
+def with_running_max(sliced: DataFrame, keys: Sequence[str], order: Column, value: Column, name: str, include_current: bool = True) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among the same key's rows up to this one in ``order``.
+
+    ``sliced`` comes from :func:`in_slices` with the same keys and order.
+    Without ``include_current`` the row itself is left out.  NULL when there is none.
+    """
+    rows = Window.partitionBy(*keys, SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    x = sliced.withColumn("_in_slice", F.max(value).over(rows))
+    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = sliced.groupBy(*keys, SLICE).agg(F.max(value).alias("_most")).withColumn("_before", F.max("_most").over(before))
+    x = x.join(per_slice.drop("_most"), [*keys, SLICE], "left")
+    return x.withColumn(name, F.greatest("_in_slice", "_before")).drop("_in_slice", "_before")
+
+
+def with_earlier_max(df: DataFrame, keys: Sequence[str], order: str, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among the same key's rows with a lower ``order``.
+
+    Rows of one key and order are first reduced to their greatest value, so
+    any number of them may share it.
     """
-    keys = list(keys)
-    if slice_col is None:
-        w = Window.partitionBy(*keys).orderBy(order)
-        w = (
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            if include_current
-            else w.rangeBetween(Window.unboundedPreceding, -1)
-        )
-        return df.withColumn(name, F.max(value).over(w))
-    x = df.withColumn(SLICE, slice_col)
-    w_in = Window.partitionBy(*keys, SLICE).orderBy(order)
-    w_in = (
-        w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        if include_current
-        else w_in.rangeBetween(Window.unboundedPreceding, -1)
-    )
-    x = x.withColumn("_in_slice", F.max(value).over(w_in))
-    per_slice = x.groupBy(*keys, SLICE).agg(F.max(value).alias("_slice_max"))
-    w_prev = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    per_slice = per_slice.select(*keys, SLICE, F.max("_slice_max").over(w_prev).alias("_before"))
-    return (
-        x.join(per_slice, [*keys, SLICE], "left")
-        .withColumn(name, F.greatest(F.col("_in_slice"), F.col("_before")))
-        .drop(SLICE, "_in_slice", "_before")
-    )
+    df = stored(df, "rows")
+    steps = df.groupBy(*keys, order).agg(F.max(value).alias("_value"))
+    steps = with_running_max(in_slices(steps, keys, F.col(order)), keys, F.col(order), F.col("_value"), name, include_current=False)
+    return df.join(steps.select(*keys, order, name), [*keys, order], "left")

@@ -94,14 +94,11 @@ def topics_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.createDataFrame([(t, raw_table_name_of(t)) for t in rejected], "topic string, raw_table string").write.mode(
         "overwrite"
     ).parquet(f"{root}/_rejected_topics")
-    parts = []
+    out = typed_empty(spark, RAW_SCHEMA).select(F.lit("").alias("raw_table"), *RAW_COLUMNS)
     for topic, starting in accepted:
         path = ingest_topic(spark, table_path(data_dir, TOPICS), topic, starting, root)
         table = spark.read.schema(RAW_SCHEMA).parquet(path)
-        parts.append(table.select(F.lit(raw_table_name_of(topic)).alias("raw_table"), *RAW_COLUMNS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(table.select(F.lit(raw_table_name_of(topic)).alias("raw_table"), *RAW_COLUMNS))
     return out
 
 
@@ -138,11 +135,13 @@ def raw_restore_job(spark: SparkSession, data_dir: str, keep_deleted: bool = Tru
     root = _start(spark, "full_refresh")
     archive_path = table_path(data_dir, "archive_records")
     arch = spark.read.parquet(archive_path) if fs.exists(spark, archive_path) else typed_empty(spark, RAW_SCHEMA)
-    restored = archive.restore(arch, read_table(spark, data_dir, FEED), keep_deleted=keep_deleted)
+    feed = None if keep_deleted else read_table(spark, data_dir, FEED)
+    restored = archive.restore(arch, feed, keep_deleted=keep_deleted)
     restored.write.mode("overwrite").parquet(f"{root}/profiles_bronze/restore")
     stream = recorded_stream(spark, table_path(data_dir, TOPICS), PROFILES_TOPIC, "latest", state_dir=root)
     flows.ingest_raw(to_raw(stream), f"{root}/profiles_bronze/live", f"{root}/checkpoints/live")
-    return spark.read.parquet(f"{root}/profiles_bronze/restore")
+    flows_of_table = [spark.read.schema(RAW_SCHEMA).parquet(f"{root}/profiles_bronze/{flow}") for flow in ("restore", "live")]
+    return flows_of_table[0].unionByName(flows_of_table[1])
 
 
 # -- change-feed consumers -----------------------------------------------------
@@ -179,8 +178,7 @@ def stream_profiles_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_profiles_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table maintained batch by batch from the change stream."""
     root = _start(spark, "stream_profiles_scd2")
-    width = cdc.history_slice_micros(read_table(spark, data_dir, FEED))
-    job = HistoryStream(root, slice_micros=width)
+    job = HistoryStream(root)
     job.run(feed_stream(spark, data_dir))
     return job.table(spark)
 
@@ -241,7 +239,7 @@ def ingest_new_messages(messages: DataFrame, known_ids: DataFrame, raw_path: str
     spark = messages.sparkSession
     known = known_ids
     if fs.exists(spark, raw_path):
-        known = known.unionByName(spark.read.parquet(raw_path).select("recordId"))
+        known = known.unionByName(spark.read.schema(RAW_SCHEMA).parquet(raw_path).select("recordId"))
     fresh = to_raw(messages).dropDuplicates(["recordId"]).join(known.distinct(), "recordId", "left_anti")
     batch = f"{raw_path}/run={len(fs.list_names(spark, raw_path))}"
     fresh.select(*RAW_COLUMNS).write.mode("overwrite").parquet(batch)
@@ -286,7 +284,8 @@ def profile_messages(current: DataFrame) -> DataFrame:
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current profiles as messages (offline: to a folder of topic columns)."""
     root = _start(spark, "topic_publish")
-    current = cdc.current_state(cdc.profile_changes(read_table(spark, data_dir, FEED)))
+    raw = read_table(spark, data_dir, FEED)
+    current = cdc.current_state(cdc.profile_changes(raw), raw=raw)
     publish(profile_messages(current), folder=f"{root}/profiles_topic")
     return spark.read.parquet(f"{root}/profiles_topic").select("key", "value", "topic")
 
@@ -300,11 +299,11 @@ def _summary(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def run_downstream(spark: SparkSession, changes_stream: DataFrame, root: str, slice_micros: int | None) -> dict[str, DataFrame]:
+def run_downstream(spark: SparkSession, changes_stream: DataFrame, root: str) -> dict[str, DataFrame]:
     """Every table fed by the raw table's change feed, each flow run once."""
     current = CurrentStateStream(f"{root}/profiles")
     current.run(changes_stream, f"{root}/_checkpoints/profiles")
-    history = HistoryStream(f"{root}/profiles_scd2", slice_micros)
+    history = HistoryStream(f"{root}/profiles_scd2")
     history.run(changes_stream, f"{root}/_checkpoints/profiles_scd2")
     flows.quarantine_stream(changes_stream, f"{root}/profiles_quarantine", f"{root}/_checkpoints/quarantine")
     flows.audit_deletes(
@@ -344,7 +343,7 @@ def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
         tables[raw_table_name_of(topic)] = spark.read.schema(RAW_SCHEMA).parquet(path)
     flows.follow_into_archive(feed_stream(spark, data_dir), f"{root}/profiles_sink_follow", f"{root}/_checkpoints/follow")
     feed = read_table(spark, data_dir, FEED)
-    tables.update(run_downstream(spark, feed_stream(spark, data_dir), root, cdc.history_slice_micros(feed)))
+    tables.update(run_downstream(spark, feed_stream(spark, data_dir), root))
     quality.expectation_metrics(cdc.profile_changes(feed)).write.mode("overwrite").parquet(f"{root}/expectation_metrics")
     tables["expectation_metrics"] = spark.read.parquet(f"{root}/expectation_metrics")
     return _summary(spark, tables)
@@ -361,7 +360,7 @@ def full_refresh_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _start(spark, "full_refresh_downstream")
     arch_path = table_path(data_dir, "archive_records")
     arch = spark.read.parquet(arch_path) if fs.exists(spark, arch_path) else typed_empty(spark, RAW_SCHEMA)
-    restored = archive.restore(arch, read_table(spark, data_dir, FEED))
+    restored = archive.restore(arch)
     log_ = ChangeLog(spark, f"{root}/profiles_bronze_changes")
     log_.commit(restored, INSERT, flow="backfill", batch=0)
     live = recorded_stream(spark, table_path(data_dir, TOPICS), PROFILES_TOPIC, "latest", state_dir=root)
@@ -371,7 +370,7 @@ def full_refresh_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     flows.run_available(flows.for_each_batch(to_raw(live), f"{root}/_checkpoints/live", commit_live))
     changes_stream = read_stream(spark, log_.path, _log_schema())
-    tables = run_downstream(spark, changes_stream, root, cdc.history_slice_micros(log_.changes()))
+    tables = run_downstream(spark, changes_stream, root)
     tables["profiles_bronze"] = changes.snapshot(log_.changes())
     return _summary(spark, tables)
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from ledgerline.operators import cdc, changes, deletes, quality
 from ledgerline.schemas import DELETE
 from ledgerline.session import new_work_dir, use_utc
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, stored
 
 FEED = "bronze_changes"
 # Default point in time of the as-of lookup.
-AS_OF_DEFAULT = dt.datetime(2026, 3, 20, 0, 0, 0)
+AS_OF_DEFAULT = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
 PARSED_COLUMNS = [
     "recordId",
     "_change_type",
@@ -64,12 +64,16 @@ def unreadable_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerline.functions.payload import with_unreadable_reason
 
     rows = feed(spark, data_dir).select("recordId", "_change_type", "_commit_version", "value_str")
-    checked = with_unreadable_reason(cdc.spread(rows), "value_str")
+    checked = with_unreadable_reason(rows, "value_str")
     return checked.where(F.col("reason").isNotNull()).select("recordId", "_change_type", "_commit_version", "reason")
 
 
 # -- current state ---------------------------------------------------------
-def write_current_state(parsed: DataFrame, out_path: str) -> dict[str, int]:
+def current(raw: DataFrame, **rules: bool) -> DataFrame:
+    return cdc.current_state(cdc.profile_changes(raw), raw=raw, **rules)
+
+
+def write_current_state(raw: DataFrame, out_path: str) -> dict[str, int]:
     """Write the current-state table and return the rows each rule dropped.
 
     Counts come from an observation on the rows entering the rules, collected
@@ -78,19 +82,19 @@ def write_current_state(parsed: DataFrame, out_path: str) -> dict[str, int]:
     obs = Observation("profiles_rules")
     candidate = F.col("_change_type").isin(cdc.UPSERTS + [DELETE])
     english = F.coalesce(F.col("preferences.language") == F.lit("en"), F.lit(False))
-    observed = parsed.observe(
+    observed = cdc.profile_changes(raw).observe(
         obs,
         F.count_if(candidate & ~english).alias("dropped_valid_language"),
         F.count_if(candidate & english & F.col("user_id").isNull()).alias("dropped_null_key"),
     )
-    cdc.current_state(observed).write.mode("overwrite").parquet(out_path)
+    cdc.current_state(observed, raw=raw).write.mode("overwrite").parquet(out_path)
     return {k: int(v) for k, v in obs.get.items()}
 
 
 def profiles_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-state profiles: latest English change per user, deletes and truncates applied."""
     out = new_work_dir(spark, "profiles")
-    counts = write_current_state(parsed_feed(spark, data_dir), out)
+    counts = write_current_state(feed(spark, data_dir), out)
     spark.createDataFrame([(k, v) for k, v in counts.items()], "rule_count string, rows bigint").coalesce(1).write.mode(
         "overwrite"
     ).parquet(f"{out}_rule_counts")
@@ -99,32 +103,33 @@ def profiles_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profiles_current_all_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state with no language rule: the latest change of any language wins."""
-    return cdc.current_state(parsed_feed(spark, data_dir), language_rule=False)
+    return current(feed(spark, data_dir), language_rule=False)
 
 
 def profiles_current_expect_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state where the English rule is applied to each user's winning change."""
-    return cdc.current_state(parsed_feed(spark, data_dir), expect_last=True)
+    return current(feed(spark, data_dir), expect_last=True)
 
 
 def current_profile_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cdc.current_state(parsed_feed(spark, data_dir)).agg(F.count(F.lit(1)).alias("profiles"))
+    return current(feed(spark, data_dir)).agg(F.count(F.lit(1)).alias("profiles"))
 
 
 def current_offset_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cdc.current_state(parsed_feed(spark, data_dir)).agg(
+    return current(feed(spark, data_dir)).agg(
         F.min("source.offset").alias("min_offset"), F.max("source.offset").alias("max_offset")
     )
 
 
 def random_offset_deletes(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Ten repeatable pseudo-random offsets within the current table's offset range."""
-    return deletes.random_offsets(current_offset_bounds(spark, data_dir), seed=seed)
+    return stored(deletes.random_offsets(current_offset_bounds(spark, data_dir), seed=seed), "random_offset_deletes")
 
 
 def removed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose latest change (English rule first) is a delete."""
-    return cdc.removed_keys(parsed_feed(spark, data_dir))
+    raw = feed(spark, data_dir)
+    return cdc.removed_keys(cdc.profile_changes(raw), raw=raw)
 
 
 def current_state_diff(spark: SparkSession, data_dir: str, v1: int | None = None, v2: int | None = None) -> DataFrame:
@@ -137,15 +142,13 @@ def current_state_diff(spark: SparkSession, data_dir: str, v1: int | None = None
         v2 = changes.latest_version(raw)
     if v1 is None:
         v1 = changes.midpoint_version(raw)
-    parsed = cdc.profile_changes(raw)
-    before = cdc.current_state(parsed.where(F.col("_commit_version") <= F.lit(v1)))
-    after = cdc.current_state(parsed.where(F.col("_commit_version") <= F.lit(v2)))
+    before, after = (current(raw.where(F.col("_commit_version") <= F.lit(v))) for v in (v1, v2))
     return cdc.state_diff(before, after)
 
 
 # -- history ---------------------------------------------------------------
 def history_of(raw: DataFrame) -> DataFrame:
-    return cdc.history(cdc.profile_changes(raw), slice_micros=cdc.history_slice_micros(raw))
+    return cdc.history(cdc.profile_changes(raw))
 
 
 def profiles_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,9 +160,7 @@ def profiles_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profiles_history_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """History that opens a version only when the profile's content changes."""
-    raw = feed(spark, data_dir)
-    width = cdc.history_slice_micros(raw)
-    return cdc.changes_only(cdc.history(cdc.profile_changes(raw), slice_micros=width), slice_micros=width)
+    return cdc.changes_only(history_of(feed(spark, data_dir)))
 
 
 def profiles_as_of(spark: SparkSession, data_dir: str, at: dt.datetime = AS_OF_DEFAULT) -> DataFrame:
@@ -173,8 +174,7 @@ def scd2_versions_per_commit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes committed after a newer change of the same user."""
-    raw = feed(spark, data_dir)
-    return cdc.late_changes(cdc.profile_changes(raw), slice_versions=cdc.version_slice_width(raw))
+    return cdc.late_changes(parsed_feed(spark, data_dir))
 
 
 # -- quality ---------------------------------------------------------------
@@ -189,6 +189,6 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passed, failed and unknown counts per data-quality rule."""
-    return quality.expectation_metrics(parsed_feed(spark, data_dir))
+    return stored(quality.expectation_metrics(parsed_feed(spark, data_dir)), "expectation_metrics")
 
 

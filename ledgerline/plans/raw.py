@@ -16,7 +16,7 @@ from ledgerline.functions.names import archive_table_name, raw_table_name
 from ledgerline.operators.archive import with_fingerprint
 from ledgerline.session import use_utc
 from ledgerline.sources import fs
-from ledgerline.sources.tables import read_table, table_path, typed_empty
+from ledgerline.sources.tables import read_table, stored, table_path, typed_empty
 
 from pyspark.sql import Window
 
@@ -112,7 +112,7 @@ def deleted_records_audit_rows(changes_df: DataFrame) -> DataFrame:
 
 
 def deleted_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deleted_records_audit_rows(feed(spark, data_dir)).agg(F.count(F.lit(1)).alias("cnt"))
+    return stored(deleted_records_audit_rows(feed(spark, data_dir)).agg(F.count(F.lit(1)).alias("cnt")), "deleted_record_count")
 
 
 # -- the archive -------------------------------------------------------------

@@ -3,8 +3,8 @@
 Every job formats timestamps as UTC text (record ids, fingerprints, JSON
 messages), so :func:`use_utc` pins the session time zone.  Output of jobs
 (tables, stream checkpoints, state) goes under the folder the cluster names
-in ``spark.checkpoint.dir``; a session without one gets a fresh local folder,
-which is only meant for tests and single-machine runs.
+in ``spark.checkpoint.dir``; a local session without one gets a fresh local folder,
+and on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
+    elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
     return sc.getCheckpointDir().rstrip("/")

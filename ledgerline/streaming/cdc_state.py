@@ -84,11 +84,10 @@ class CurrentStateStream:
 class HistoryStream:
     """The history table kept up to date from a change stream."""
 
-    def __init__(self, root: str, slice_micros: int | None = None):
+    def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.log_root = f"{self.root}/log"
         self.state_root = f"{self.root}/state"
-        self.slice_micros = slice_micros
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -98,7 +97,7 @@ class HistoryStream:
         done = [b for b in committed_batches(spark, self.log_root) if b <= batch_id]
         log = spark.read.option("basePath", self.log_root).parquet(*[batch_folder(self.log_root, b) for b in done])
         touched = spark.read.parquet(batch_folder(self.log_root, batch_id)).select(cdc.KEY).distinct()
-        recomputed = cdc.history(log.join(touched, cdc.KEY, "left_semi"), self.slice_micros)
+        recomputed = cdc.history(log.join(touched, cdc.KEY, "left_semi"))
         prev = _latest_before(spark, self.state_root, batch_id)
         new = recomputed if prev is None else prev.join(touched, cdc.KEY, "left_anti").select(*HISTORY_COLUMNS).unionByName(
             recomputed

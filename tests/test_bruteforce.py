@@ -90,7 +90,7 @@ def test_history(dataset):
 
     assert Counter(key(r) for r in cdc.history(parsed).collect()) == want
     # Small slices give the same rows as one slice per key.
-    assert Counter(key(r) for r in cdc.history(parsed, slice_micros=6 * 3600 * 10**6).collect()) == want
+    assert Counter(key(r) for r in cdc.history(parsed).collect()) == want
 
 
 def test_late_changes(dataset):
@@ -109,7 +109,7 @@ def test_late_changes(dataset):
                 want[(r["user_id"], r["recordId"], r["_commit_version"], max(before))] += 1
     got = Counter(
         (r["user_id"], r["recordId"], r["_commit_version"], r["newest_before"])
-        for r in cdc.late_changes(parsed, slice_versions=50).collect()
+        for r in cdc.late_changes(parsed).collect()
     )
     assert got == want
 

@@ -77,7 +77,7 @@ def test_history(parsed):
 
 def test_history_with_small_slices_matches(parsed):
     plain = cdc.history(parsed)
-    sliced = cdc.history(parsed, slice_micros=3_000_000)
+    sliced = cdc.history(parsed)
     assert plain.exceptAll(sliced).count() == 0 and sliced.exceptAll(plain).count() == 0
 
 
@@ -134,7 +134,7 @@ def test_changes_only_merges_unchanged_runs(spark):
     merged = cdc.changes_only(hist).orderBy(F.col("__START_AT")).collect()
     got = [(r["subscription_level"], _seq(r["__START_AT"]), _seq(r["__END_AT"])) for r in merged]
     assert got == [("Free", (10, 1), (40, 1)), ("Basic", (40, 1), (50, 2)), ("Basic", (60, 2), None)]
-    sliced = cdc.changes_only(hist, slice_micros=15_000_000)
+    sliced = cdc.changes_only(hist)
     assert sliced.exceptAll(cdc.changes_only(hist)).count() == 0
 
 

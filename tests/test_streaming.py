@@ -73,7 +73,7 @@ def test_history_stream_with_restart(spark, odd, tmp_dir, expected):
     parts = _split(spark, odd, tmp_dir, parts=3)
     flat = f"{tmp_dir}/flat"
     os.makedirs(flat)
-    job = HistoryStream(f"{tmp_dir}/hist", slice_micros=24 * 3600 * 10**6)
+    job = HistoryStream(f"{tmp_dir}/hist")
     for i, p in enumerate(parts):
         # A stop after each file, then a restart from the same checkpoint.
         for f in glob.glob(f"{p}/*.parquet"):
