@@ -82,11 +82,14 @@ def wrapped_variant(text: Column) -> Column:
     NULL unless the text is exactly one well-formed JSON object without
     repeated keys.  ``try_parse_json`` stops after the first JSON value, so
     the text is parsed inside ``[`` ``]``: trailing text then fails the
-    parse, and a second value shows up as a second element.  Fields are read
-    at ``$[0].<field>``.
+    parse, and a second value shows up as a second element.  Text that closes
+    the array itself fails inside an object instead, so where a ``]`` follows a
+    ``}`` both have to hold.  Fields are read at ``$[0].<field>``.
     """
     bare = F.btrim(text, F.lit(JSON_SPACE))
-    return F.when(bare.startswith("{") & bare.endswith("}"), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    in_object = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull()
+    whole = F.when(bare.rlike(r"\}\s*\]"), in_object).otherwise(F.lit(True))
+    return F.when(bare.startswith("{") & bare.endswith("}") & whole, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
 
 
 def single_value(wrapped: Column) -> Column:
@@ -99,8 +102,15 @@ def _stage_fields(df: DataFrame, text: Column) -> DataFrame:
     df = df.withColumn(_V, wrapped_variant(text)).withColumn(_V, single_value(F.col(_V)))
     df = df.withColumns({_x(p): F.try_variant_get(F.col(_V), f"$[0].{p}", "variant") for p in CONTRACT_FIELDS})
     df = df.withColumns({_k(p): F.schema_of_variant(F.col(_x(p))) for p in CONTRACT_FIELDS})
+    # A variant rounds numbers of many digits; the payload has them whole.
+    number = {p: ~_kind(p).isin("STRING", "BOOLEAN") for p in CONTRACT_FIELDS}
     return df.withColumns(
-        {_s(p): F.when(_scalar(p), F.try_variant_get(F.col(_x(p)), "$", "string")) for p in CONTRACT_FIELDS}
+        {
+            _s(p): F.when(_scalar(p) & number[p], F.get_json_object(text, f"$.{p}")).when(
+                _scalar(p), F.try_variant_get(F.col(_x(p)), "$", "string")
+            )
+            for p in CONTRACT_FIELDS
+        }
     )
 
 

@@ -1,8 +1,10 @@
 """Streaming and writing jobs: ingest, archive, deletes, downstream tables, publishing.
 
 Each job takes the Spark session and the folder holding the tables, runs its
-flows into a new folder under the session's checkpoint root (tables,
-checkpoints and state side by side) and returns what it wrote.  Offline, the
+flows into a folder (tables, checkpoints and state side by side) and returns
+what it wrote.  Given the ``root`` of an earlier run, it continues there with
+what arrived since; by default it starts a new folder under the session's
+checkpoint root.  Offline, the
 recorded ``topic_messages`` table plays the topics and ``bronze_changes`` the
 raw table's change feed.
 """
@@ -32,9 +34,10 @@ FEED = "bronze_changes"
 PROFILES_TOPIC = "profiles"
 
 
-def _start(spark: SparkSession, job: str) -> str:
+def _start(spark: SparkSession, job: str, root: str | None = None) -> str:
+    """The folder of a job's tables, checkpoints and state: ``root`` of an earlier run, which then continues, or a new one."""
     use_utc(spark)
-    return new_work_dir(spark, job)
+    return new_work_dir(spark, job) if root is None else root.rstrip("/")
 
 
 def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,17 +46,17 @@ def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int |
 
 
 # -- raw ingest ----------------------------------------------------------------
-def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the profiles topic from the earliest position into the raw table."""
-    root = _start(spark, "raw_ingest")
+    root = _start(spark, "raw_ingest", root)
     stream = recorded_stream(spark, table_path(data_dir, TOPICS), PROFILES_TOPIC, "earliest", state_dir=root)
     flows.ingest_raw(to_raw(stream), f"{root}/profiles_bronze", f"{root}/checkpoints/profiles_bronze")
     return spark.read.parquet(f"{root}/profiles_bronze")
 
 
-def hello_world_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hello_world_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The demo: the hello-world topic with each value as text."""
-    root = _start(spark, "hello_world")
+    root = _start(spark, "hello_world", root)
     stream = recorded_stream(spark, table_path(data_dir, TOPICS), "hello-world", "earliest", state_dir=root)
     rows = stream.select(*MESSAGE_COLUMNS, F.col("value").cast("string").alias("value_str"))
     flows.run_available(flows.append_stream(rows, f"{root}/hello_world", f"{root}/checkpoint"))
@@ -85,9 +88,9 @@ def ingest_topic(spark: SparkSession, recorded_path: str, topic: str, starting:
     return raw_path
 
 
-def topics_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def topics_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every catalog topic into its own raw table; colliding names are rejected and reported."""
-    root = _start(spark, "topics_ingest")
+    root = _start(spark, "topics_ingest", root)
     accepted, rejected = _catalog_plan(spark, data_dir)
     if rejected:
         log.warning("topics rejected, their table names collide: %s", ", ".join(rejected))
@@ -117,22 +120,22 @@ def seed_archive(messages: DataFrame, archive_root: str, generation: int = 0) ->
     return spark.read.parquet(target)
 
 
-def archive_seed(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _start(spark, "archive_seed")
+def archive_seed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = _start(spark, "archive_seed", root)
     return seed_archive(recorded_batch(spark, table_path(data_dir, TOPICS), PROFILES_TOPIC), f"{root}/profiles_sink")
 
 
-def archive_follow(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_follow(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append the raw table's insert-only commits to the archive as a stream."""
-    root = _start(spark, "archive_follow")
+    root = _start(spark, "archive_follow", root)
     flows.follow_into_archive(feed_stream(spark, data_dir), f"{root}/follow", f"{root}/checkpoint")
     rows = flows.read_batches(spark, f"{root}/follow", RAW_SCHEMA)
     return rows if rows is not None else typed_empty(spark, RAW_SCHEMA)
 
 
-def raw_restore_job(spark: SparkSession, data_dir: str, keep_deleted: bool = True) -> DataFrame:
+def raw_restore_job(spark: SparkSession, data_dir: str, keep_deleted: bool = True, root: str | None = None) -> DataFrame:
     """Full refresh: restore the raw table from the archive into a new table, then resume ingest."""
-    root = _start(spark, "full_refresh")
+    root = _start(spark, "full_refresh", root)
     archive_path = table_path(data_dir, "archive_records")
     arch = spark.read.parquet(archive_path) if fs.exists(spark, archive_path) else typed_empty(spark, RAW_SCHEMA)
     feed = None if keep_deleted else read_table(spark, data_dir, FEED)
@@ -145,39 +148,39 @@ def raw_restore_job(spark: SparkSession, data_dir: str, keep_deleted: bool = Tru
 
 
 # -- change-feed consumers -----------------------------------------------------
-def profile_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_commits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running counts of change rows per change type and commit, from a stateful stream."""
-    root = _start(spark, "profile_commits")
+    root = _start(spark, "profile_commits", root)
     flows.count_commits(feed_stream(spark, data_dir), f"{root}/profile_commits", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/profile_commits")
 
 
-def deleted_records_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def deleted_records_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Audit trail of deleted raw rows, with a materialized one-row count beside it."""
-    root = _start(spark, "deleted_records")
+    root = _start(spark, "deleted_records", root)
     flows.audit_deletes(feed_stream(spark, data_dir), f"{root}/audit", f"{root}/mv_deleted_count", f"{root}/checkpoint")
     rows = flows.read_batches(spark, f"{root}/audit")
     return rows if rows is not None else flows.audit_rows(typed_empty(spark, CHANGE_SCHEMA))
 
 
-def profiles_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def profiles_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Non-English changes appended to the quarantine table by a stream."""
-    root = _start(spark, "profiles_quarantine")
+    root = _start(spark, "profiles_quarantine", root)
     flows.quarantine_stream(feed_stream(spark, data_dir), f"{root}/profiles_quarantine", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/profiles_quarantine")
 
 
-def stream_profiles_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_profiles_current(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The current-state table maintained batch by batch from the change stream."""
-    root = _start(spark, "stream_profiles")
+    root = _start(spark, "stream_profiles", root)
     job = CurrentStateStream(root)
     job.run(feed_stream(spark, data_dir))
     return job.table(spark)
 
 
-def stream_profiles_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_profiles_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The history table maintained batch by batch from the change stream."""
-    root = _start(spark, "stream_profiles_scd2")
+    root = _start(spark, "stream_profiles_scd2", root)
     job = HistoryStream(root)
     job.run(feed_stream(spark, data_dir))
     return job.table(spark)
@@ -201,23 +204,23 @@ def delete_by_request(log_: ChangeLog, requests: DataFrame, scoped: bool, run: i
     return log_.own_changes().where(F.col("_commit_version") == version).select(*RAW_COLUMNS)
 
 
-def offset_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_delete(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Delete raw rows whose offset a request names, in any partition."""
-    root = _start(spark, "offset_delete")
+    root = _start(spark, "offset_delete", root)
     log_ = ChangeLog(spark, f"{root}/profiles_bronze_changes", base=read_table(spark, data_dir, FEED))
     return delete_by_request(log_, read_table(spark, data_dir, "delete_requests"), scoped=False)
 
 
-def scoped_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoped_delete(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Delete raw rows matching a request's offset and, where named, topic and partition."""
-    root = _start(spark, "scoped_delete")
+    root = _start(spark, "scoped_delete", root)
     log_ = ChangeLog(spark, f"{root}/profiles_bronze_changes", base=read_table(spark, data_dir, FEED))
     return delete_by_request(log_, read_table(spark, data_dir, "delete_requests"), scoped=True)
 
 
-def change_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_log_write(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the profiles topic into a change log (one commit per batch), then delete by request."""
-    root = _start(spark, "change_log")
+    root = _start(spark, "change_log", root)
     log_ = ChangeLog(spark, f"{root}/profiles_bronze_changes")
     stream = to_raw(recorded_stream(spark, table_path(data_dir, TOPICS), PROFILES_TOPIC, "earliest", state_dir=root))
 
@@ -246,9 +249,9 @@ def ingest_new_messages(messages: DataFrame, known_ids: DataFrame, raw_path: str
     return spark.read.parquet(batch)
 
 
-def raw_ingest_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_ingest_idempotent(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the profiles topic, skipping messages the raw table or archive already hold."""
-    root = _start(spark, "raw_ingest_idempotent")
+    root = _start(spark, "raw_ingest_idempotent", root)
     known = read_table(spark, data_dir, "archive_records").select("recordId").unionByName(
         read_table(spark, data_dir, FEED).select("recordId")
     )
@@ -281,9 +284,9 @@ def profile_messages(current: DataFrame) -> DataFrame:
     )
 
 
-def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the current profiles as messages (offline: to a folder of topic columns)."""
-    root = _start(spark, "topic_publish")
+    root = _start(spark, "topic_publish", root)
     raw = read_table(spark, data_dir, FEED)
     current = cdc.current_state(cdc.profile_changes(raw), raw=raw)
     publish(profile_messages(current), folder=f"{root}/profiles_topic")
@@ -327,7 +330,7 @@ def run_downstream(spark: SparkSession, changes_stream: DataFrame, root: str) ->
     return tables
 
 
-def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_update(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One triggered update: every flow once, in dependency order, then stop.
 
     Topics go to their raw tables and archives; the raw table's change feed
@@ -335,7 +338,7 @@ def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, and the materialized views and rule counts are refreshed.
     Returns one row per table with its row count.
     """
-    root = _start(spark, "daily_update")
+    root = _start(spark, "daily_update", root)
     accepted, _ = _catalog_plan(spark, data_dir)
     tables: dict[str, DataFrame] = {}
     for topic, starting in accepted:
@@ -349,7 +352,7 @@ def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(spark, tables)
 
 
-def full_refresh_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh_downstream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Full refresh: restore the raw table from the archive, then rebuild every downstream table.
 
     The restored rows become the first commit of a new change log, which the
@@ -357,7 +360,7 @@ def full_refresh_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
     resumes at its default position.  Returns one row per table with its
     row count.
     """
-    root = _start(spark, "full_refresh_downstream")
+    root = _start(spark, "full_refresh_downstream", root)
     arch_path = table_path(data_dir, "archive_records")
     arch = spark.read.parquet(arch_path) if fs.exists(spark, arch_path) else typed_empty(spark, RAW_SCHEMA)
     restored = archive.restore(arch)
