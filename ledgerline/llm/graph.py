@@ -1,18 +1,11 @@
-"""Tables stored between stages, and connected components of links too many for one machine."""
+"""Connected components of links too many for one machine."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import new_work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The same rows, written to the shared checkpoint folder and read from there."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from ledgerline.sources.tables import stored
 
 
 def components(links: DataFrame) -> DataFrame:
