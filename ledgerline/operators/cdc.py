@@ -143,13 +143,17 @@ def removed_keys(changes: DataFrame, language_rule: bool = True, raw: DataFrame
     )
 
 
+def with_ends(rows: DataFrame) -> DataFrame:
+    """Changes with a key, each with the sequence of the key's next change as ``__END_AT``."""
+    order = F.struct(*[F.col(c) for c in SEQUENCE])
+    rows = ordering.in_slices(rows, [KEY], order)
+    return ordering.with_neighbour(rows, [KEY], order, sequence_struct(), "__END_AT", "next")
+
+
 def history(changes: DataFrame) -> DataFrame:
     """The history table (SCD type 2): every upsert as a version with its interval."""
     rows = observed(changes, "history").where(F.col("_change_type").isin(UPSERTS + [DELETE]))
-    order = F.struct(*[F.col(c) for c in SEQUENCE])
-    rows = ordering.in_slices(rows.where(F.col(KEY).isNotNull()), [KEY], order)
-    rows = ordering.with_neighbour(rows, [KEY], order, sequence_struct(), "__END_AT", "next")
-    return rows.where(F.col("_change_type") != DELETE).select(
+    return with_ends(rows.where(F.col(KEY).isNotNull())).where(F.col("_change_type") != DELETE).select(
         *PROFILE_COLUMNS, sequence_struct().alias("__START_AT"), "__END_AT"
     )
 

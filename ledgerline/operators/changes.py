@@ -33,6 +33,9 @@ from ledgerline.schemas import (
 
 ADDS = [INSERT, UPDATE_POST]
 REMOVES = [DELETE, UPDATE_PRE]
+# The raw columns that may be long, and the others.
+PAYLOAD_COLUMNS = ["key", "value", "value_str"]
+POSITION_COLUMNS = [c for c in RAW_COLUMNS if c not in PAYLOAD_COLUMNS]
 # Copies emitted per generated array when a row is repeated many times.
 COPY_CHUNK = 10_000
 
@@ -70,37 +73,43 @@ def commit_history(changes: DataFrame) -> DataFrame:
     )
 
 
-def copies_at(changes: DataFrame, versions: Sequence[int]) -> DataFrame:
-    """Per distinct raw row, the copies held at each of ``versions``.
+def _upto(version: int | None) -> Column:
+    return F.lit(True) if version is None else F.col("_commit_version") <= F.lit(version)
+
+
+def copies_at(changes: DataFrame, versions: Sequence[int | None], payload: bool = True) -> DataFrame:
+    """Per distinct raw row, the copies held at each of ``versions`` (None: the newest).
 
     Columns: the ten raw columns, then ``_copies_0``, ``_copies_1``, ... in
-    the order of ``versions``.
+    the order of ``versions``.  Without ``payload`` the long columns (key and
+    value) are compared by digest and don't leave the scan; the rows then have
+    :data:`POSITION_COLUMNS` and the digests.
     """
-    top = max(versions)
+    row = [F.col(c) for c in RAW_COLUMNS]
+    if not payload:
+        digests = [F.md5(F.col(c).cast("binary")).alias(f"_md5_{c}") for c in PAYLOAD_COLUMNS]
+        row = [*[F.col(c) for c in POSITION_COLUMNS], *digests]
     t = F.col("_change_type")
-    steps = (
-        changes.where(t.isin(ADDS + REMOVES) & (F.col("_commit_version") <= F.lit(top)))
-        .select(
-            *RAW_COLUMNS,
-            "_commit_version",
-            # Within a version: deletes see only older rows, pre-images also this version's.
-            F.when(t == DELETE, 0).when(t.isin(ADDS), 1).otherwise(2).alias("_phase"),
-            F.when(t.isin(ADDS), 1).otherwise(-1).alias("_step"),
-        )
-        .groupBy(*RAW_COLUMNS, "_commit_version", "_phase")
-        .agg(F.sum("_step").alias("_step"))
+    needed = F.lit(True) if None in versions else _upto(max(versions))
+    changed = changes.where(t.isin(ADDS + REMOVES) & needed).select(
+        *row,
+        "_commit_version",
+        # Within a version: deletes see only older rows, pre-images also this version's.
+        F.when(t == DELETE, 0).when(t.isin(ADDS), 1).otherwise(2).alias("_phase"),
+        F.when(t.isin(ADDS), 1).otherwise(-1).alias("_step"),
     )
-    walk = Window.partitionBy(*RAW_COLUMNS).orderBy("_commit_version", "_phase").rowsBetween(
+    names = changed.columns[: len(row)]
+    steps = changed.groupBy(*names, "_commit_version", "_phase").agg(F.sum("_step").alias("_step"))
+    walk = Window.partitionBy(*names).orderBy("_commit_version", "_phase").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     steps = steps.withColumn("_running", F.sum("_step").over(walk))
     aggs = []
     for i, v in enumerate(versions):
-        upto = F.col("_commit_version") <= F.lit(v)
-        total = F.coalesce(F.sum(F.when(upto, F.col("_step"))), F.lit(0))
-        low = F.least(F.lit(0), F.min(F.when(upto, F.col("_running"))))
+        total = F.coalesce(F.sum(F.when(_upto(v), F.col("_step"))), F.lit(0))
+        low = F.least(F.lit(0), F.min(F.when(_upto(v), F.col("_running"))))
         aggs.append((total - low).alias(f"_copies_{i}"))
-    return steps.groupBy(*RAW_COLUMNS).agg(*aggs)
+    return steps.groupBy(*names).agg(*aggs)
 
 
 def _repeat(df: DataFrame, count: Column) -> DataFrame:
@@ -115,12 +124,12 @@ def _repeat(df: DataFrame, count: Column) -> DataFrame:
 
 def snapshot(changes: DataFrame, version: int | None = None) -> DataFrame:
     """The raw table (ten columns, one row per copy) as of ``version`` (default: newest)."""
-    if version is None:
-        version = latest_version(changes)
-        if version is None:
-            return changes.select(*RAW_COLUMNS).limit(0)
-    counts = copies_at(changes, [version])
-    return _repeat(counts, F.col("_copies_0")).select(*RAW_COLUMNS)
+    return _repeat(copies_at(changes, [version]), F.col("_copies_0")).select(*RAW_COLUMNS)
+
+
+def positions(changes: DataFrame) -> DataFrame:
+    """The raw table at its newest version without keys and values, for reports that need neither."""
+    return _repeat(copies_at(changes, [None], payload=False), F.col("_copies_0")).select(*POSITION_COLUMNS)
 
 
 def snapshot_diff(changes: DataFrame, v1: int, v2: int) -> DataFrame:

@@ -12,16 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.schemas import RAW_COLUMNS
-
 
 def requested_offsets(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("offset").isNotNull()).select("offset").distinct()
 
 
+def at_requested_offsets(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Rows whose offset some request names.
+
+    All changes of a raw row share its offset, so the change feed may be
+    reduced this way before it is replayed.
+    """
+    return rows.join(requested_offsets(requests), "offset", "left_semi").select(*rows.columns)
+
+
 def offset_matches(raw: DataFrame, requests: DataFrame) -> DataFrame:
     """Raw rows whose offset some request names, each raw row once."""
-    return raw.join(requested_offsets(requests), "offset", "left_semi").select(*RAW_COLUMNS)
+    return at_requested_offsets(raw, requests)
 
 
 def _scoped_condition(raw: DataFrame, req: DataFrame) -> Column:
@@ -47,7 +54,7 @@ def _request_keys(requests: DataFrame) -> DataFrame:
 def scoped_matches(raw: DataFrame, requests: DataFrame) -> DataFrame:
     """Raw rows matched by a request's offset and, where named, topic and partition."""
     req = _request_keys(requests)
-    return raw.join(req, _scoped_condition(raw, req), "left_semi").select(*RAW_COLUMNS)
+    return raw.join(req, _scoped_condition(raw, req), "left_semi")
 
 
 def request_match_counts(raw: DataFrame, requests: DataFrame) -> DataFrame:

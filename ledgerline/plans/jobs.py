@@ -190,15 +190,16 @@ def stream_profiles_history(spark: SparkSession, data_dir: str, root: str | None
 def delete_by_request(log_: ChangeLog, requests: DataFrame, scoped: bool, run: int = 0) -> DataFrame:
     """Preview, delete in one commit, and verify; returns the deleted raw rows.
 
-    The raw table is the log replayed at its newest version.  Matching rows
-    become one delete change each in a new commit, so the delete reaches
-    every table built from the change feed.
+    The raw table is the log replayed at its newest version, here only at the
+    requested offsets.  Matching rows become one delete change each in a new
+    commit, so the delete reaches every table built from the change feed.
     """
-    raw = changes.snapshot(log_.changes())
+    raw = changes.snapshot(deletes.at_requested_offsets(log_.changes(), requests))
     preview = deletes.scoped_matches(raw, requests) if scoped else deletes.offset_matches(raw, requests)
     flow = "scoped_delete" if scoped else "offset_delete"
     version = log_.commit(preview, DELETE, flow=flow, batch=run)
-    kept = deletes.kept_records(changes.snapshot(log_.changes()), requests, scoped=scoped).first()["kept_records"]
+    left = changes.positions(deletes.at_requested_offsets(log_.changes(), requests))
+    kept = deletes.kept_records(left, requests, scoped=scoped).first()["kept_records"]
     if kept != 0:
         raise RuntimeError(f"{kept} raw rows still match the delete requests after commit {version}")
     return log_.own_changes().where(F.col("_commit_version") == version).select(*RAW_COLUMNS)
@@ -318,7 +319,7 @@ def run_downstream(spark: SparkSession, changes_stream: DataFrame, root: str) ->
     deletes.random_offsets(bounds).write.mode("overwrite").parquet(f"{root}/mv_random_offset_deletes")
     tables = {
         "profiles": profiles,
-        "profiles_scd2": history.table(spark) if history.table(spark) is not None else profiles.limit(0),
+        "profiles_scd2": history.table(spark),
         "profiles_quarantine": spark.read.parquet(f"{root}/profiles_quarantine"),
         "profile_commits": spark.read.parquet(f"{root}/profile_commits"),
         "mv_deleted_profile_rcrd_cnt": spark.read.parquet(f"{root}/mv_deleted_profile_rcrd_cnt"),

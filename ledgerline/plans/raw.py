@@ -71,15 +71,15 @@ def record_id_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- latency and ordering ----------------------------------------------------
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitor.ingest_latency(raw_now(spark, data_dir))
+    return monitor.ingest_latency(changes.positions(feed(spark, data_dir)))
 
 
 def batch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitor.batch_latency(monitor.ingest_latency(raw_now(spark, data_dir)))
+    return monitor.batch_latency(monitor.ingest_latency(changes.positions(feed(spark, data_dir))))
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitor.latency_percentiles(monitor.ingest_latency(raw_now(spark, data_dir)))
+    return monitor.latency_percentiles(monitor.ingest_latency(changes.positions(feed(spark, data_dir))))
 
 
 def newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,8 @@ def latest_messages(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFr
 
 def latency_report(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
     """Mean ingest latency over the newest ``n`` messages of the raw table."""
-    return monitor.average_latency(monitor.latest_messages(raw_now(spark, data_dir), n))
+    newest = changes.positions(feed(spark, data_dir)).orderBy(*monitor.newest_first_order()).limit(n)
+    return monitor.average_latency(monitor.ingest_latency(newest))
 
 
 def offset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,8 @@ def offset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- deletes -----------------------------------------------------------------
 def delete_request_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deletes.request_match_counts(raw_now(spark, data_dir), _table(spark, data_dir, "delete_requests"))
+    requests = _table(spark, data_dir, "delete_requests")
+    return deletes.request_match_counts(changes.positions(deletes.at_requested_offsets(feed(spark, data_dir), requests)), requests)
 
 
 def deleted_records_audit_rows(changes_df: DataFrame) -> DataFrame:

@@ -89,6 +89,19 @@ PROFILE_COLUMNS = [
     "subscription_level",
     "source",
 ]
+PROFILE_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("email", T.StringType()),
+        T.StructField("first_name", T.StringType()),
+        T.StructField("last_name", T.StringType()),
+        T.StructField("last_login", T.TimestampType()),
+        T.StructField("registration_date", T.DateType()),
+        T.StructField("preferences", PREFERENCES_TYPE),
+        T.StructField("subscription_level", T.StringType()),
+        T.StructField("source", SOURCE_TYPE),
+    ]
+)
 HISTORY_COLUMNS = [*PROFILE_COLUMNS, "__START_AT", "__END_AT"]
 
 # Columns of the quarantine table, in table order.

@@ -1,133 +1,83 @@
 """Incremental current-state and history tables fed by a change stream.
 
-Both run in ``foreachBatch`` and store one version of their table per
-micro-batch under ``<root>/state/batch=<id>``; a batch reads the newest
-completely written version before its own, so a retried batch recomputes the
-same result and a restart resumes from the last committed one.
-
-Current state (SCD type 1): the state holds every key's winning change,
-deletes included as tombstones, plus the latest truncate.  Merging a batch is
-the same reduction as the batch job over (state + batch), so any split of the
+Both merge every micro-batch into a :class:`~ledgerline.streaming.buckets.BucketedTable`,
+which rewrites only the buckets holding the batch's keys and ignores a batch that it has
+already merged, so retries and restarts change nothing.
+
+Current state (SCD type 1): the table holds every key's winning change, deletes
+included as tombstones, and the latest truncate, under the NULL key.  Any split of the
 changes into batches, in any commit order, ends in the same table: an older
 change loses to the stored row, a tombstone keeps a deleted key away when the
-retracted insert arrives later, and a truncate removes only what sorts at or
+retracted insert arrives later, and a truncate hides only what sorts at or
 before it.
 
-History (SCD type 2): each batch's parsed changes are appended to a change
-log, then the intervals of the keys the batch touches are recomputed from the
-log and the other keys' rows are carried over unchanged.
+History (SCD type 2): the table holds every change of a key with the start of the key's
+next one; the deletes among them close versions and are left out when reading.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.operators import cdc
-from ledgerline.schemas import DELETE, HISTORY_COLUMNS, PROFILE_COLUMNS, TRUNCATE
-from ledgerline.streaming.flows import batch_folder, committed_batches, for_each_batch, run_available
-
-STATE_COLUMNS = [*PROFILE_COLUMNS, *[c for c in cdc.SEQUENCE], "_change_type"]
+from ledgerline.schemas import CHANGE_SCHEMA, DELETE, HISTORY_COLUMNS, PROFILE_COLUMNS, PROFILE_SCHEMA, SEQUENCE_TYPE, TRUNCATE
+from ledgerline.streaming.buckets import BUCKETS, BucketedTable
+from ledgerline.streaming.flows import for_each_batch, run_available
 
-
-def _latest_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    done = [b for b in committed_batches(spark, root) if b < batch_id]
-    if not done:
-        return None
-    return spark.read.parquet(batch_folder(root, done[-1]))
+STATE_SCHEMA = T.StructType([*PROFILE_SCHEMA.fields, *[CHANGE_SCHEMA[c] for c in [*cdc.SEQUENCE, "_change_type"]]])
 
 
 class CurrentStateStream:
     """The current-state table kept up to date from a change stream."""
 
-    def __init__(self, root: str, language_rule: bool = True):
+    def __init__(self, root: str, language_rule: bool = True, buckets: int = BUCKETS):
         self.root = root.rstrip("/")
-        self.state_root = f"{self.root}/state"
         self.language_rule = language_rule
+        self.state = BucketedTable(f"{self.root}/state", cdc.KEY, STATE_SCHEMA, buckets)
 
-    def _candidates(self, parsed: DataFrame) -> DataFrame:
-        rows = cdc.observed(parsed, "current_state_batch").where(F.col("_change_type").isin(cdc.UPSERTS + [DELETE]))
+    def merge(self, batch: DataFrame, batch_id: int) -> list[int]:
+        """Merge a batch of change rows; returns the buckets it rewrote."""
+        rows = cdc.observed(cdc.profile_changes(batch), "current_state_batch")
+        keyed = F.col("_change_type").isin(cdc.UPSERTS + [DELETE]) & F.col(cdc.KEY).isNotNull()
         if self.language_rule:
-            rows = cdc.english_only(rows)
-        return rows.where(F.col(cdc.KEY).isNotNull()).select(*STATE_COLUMNS)
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = cdc.profile_changes(batch)
-        is_trunc = F.col("_change_type") == TRUNCATE
-        keys = self._candidates(parsed)
-        # Truncate rows are filtered on a raw column, so only they are parsed again.
-        truncs = parsed.where(is_trunc).select(*STATE_COLUMNS)
-        prev = _latest_before(spark, self.state_root, batch_id)
-        if prev is not None:
-            prev = prev.select(*STATE_COLUMNS)
-            keys = prev.where(~is_trunc).unionByName(keys)
-            truncs = prev.where(is_trunc).unionByName(truncs)
-        point = truncs.select(F.max(cdc.sequence_struct())).scalar()
-        order = [F.col(c).desc() for c in cdc.SEQUENCE]
-        keys = keys.withColumn("_rank", F.row_number().over(Window.partitionBy(cdc.KEY).orderBy(*order)))
-        keys = keys.where((F.col("_rank") == 1) & (point.isNull() | (cdc.sequence_struct() > point))).drop("_rank")
-        latest_trunc = truncs.orderBy(*order).limit(1)
-        keys.unionByName(latest_trunc).write.mode("overwrite").parquet(batch_folder(self.state_root, batch_id))
+            keyed = keyed & F.col("preferences.language").eqNullSafe("en")
+        truncate = F.col("_change_type") == TRUNCATE
+        rows = rows.withColumn(cdc.KEY, F.when(~truncate, F.col(cdc.KEY))).where(keyed | truncate)
+        newest = Window.partitionBy(cdc.KEY).orderBy(*[F.col(c).desc() for c in cdc.SEQUENCE])
+        return self.state.update(
+            rows, batch_id, lambda all_: all_.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1")
+        )
 
     def run(self, changes_stream: DataFrame, checkpoint: str | None = None) -> None:
         run_available(for_each_batch(changes_stream, checkpoint or f"{self.root}/checkpoint", self.merge))
 
     def table(self, spark: SparkSession) -> DataFrame:
-        done = committed_batches(spark, self.state_root)
-        if not done:
-            return spark.createDataFrame([], cdc_profile_schema(spark))
-        state = spark.read.parquet(batch_folder(self.state_root, done[-1]))
-        return state.where(F.col("_change_type").isin(cdc.UPSERTS)).select(*PROFILE_COLUMNS)
+        rows = self.state.rows(spark)
+        point = cdc.truncate_point(rows)
+        kept = F.col("_change_type").isin(cdc.UPSERTS) & (point.isNull() | (cdc.sequence_struct() > point))
+        return rows.where(kept).select(*PROFILE_COLUMNS)
 
 
 class HistoryStream:
     """The history table kept up to date from a change stream."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, buckets: int = BUCKETS):
         self.root = root.rstrip("/")
-        self.log_root = f"{self.root}/log"
-        self.state_root = f"{self.root}/state"
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = cdc.observed(cdc.profile_changes(batch), "history_batch")
-        rows = parsed.where(F.col("_change_type").isin(cdc.UPSERTS + [DELETE])).where(F.col(cdc.KEY).isNotNull())
-        rows.write.mode("overwrite").parquet(batch_folder(self.log_root, batch_id))
-        done = [b for b in committed_batches(spark, self.log_root) if b <= batch_id]
-        log = spark.read.option("basePath", self.log_root).parquet(*[batch_folder(self.log_root, b) for b in done])
-        touched = spark.read.parquet(batch_folder(self.log_root, batch_id)).select(cdc.KEY).distinct()
-        recomputed = cdc.history(log.join(touched, cdc.KEY, "left_semi"))
-        prev = _latest_before(spark, self.state_root, batch_id)
-        new = recomputed if prev is None else prev.join(touched, cdc.KEY, "left_anti").select(*HISTORY_COLUMNS).unionByName(
-            recomputed
-        )
-        new.write.mode("overwrite").parquet(batch_folder(self.state_root, batch_id))
+        schema = T.StructType([*STATE_SCHEMA.fields, T.StructField("__END_AT", SEQUENCE_TYPE)])
+        self.state = BucketedTable(f"{self.root}/state", cdc.KEY, schema, buckets)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> list[int]:
+        """Merge a batch of change rows; returns the buckets it rewrote."""
+        rows = cdc.observed(cdc.profile_changes(batch), "history_batch")
+        rows = rows.where(F.col("_change_type").isin(cdc.UPSERTS + [DELETE]) & F.col(cdc.KEY).isNotNull())
+        unclosed = rows.withColumn("__END_AT", F.lit(None).cast(SEQUENCE_TYPE))
+        return self.state.update(unclosed, batch_id, lambda all_: cdc.with_ends(all_.drop("__END_AT")))
 
     def run(self, changes_stream: DataFrame, checkpoint: str | None = None) -> None:
         run_available(for_each_batch(changes_stream, checkpoint or f"{self.root}/checkpoint", self.merge))
 
-    def table(self, spark: SparkSession) -> DataFrame | None:
-        done = committed_batches(spark, self.state_root)
-        if not done:
-            return None
-        return spark.read.parquet(batch_folder(self.state_root, done[-1])).select(*HISTORY_COLUMNS)
-
-
-def cdc_profile_schema(spark: SparkSession):
-    """Schema of the current-state table."""
-    from ledgerline.schemas import PREFERENCES_TYPE, SOURCE_TYPE
-    from pyspark.sql import types as T
-
-    types = {
-        "user_id": T.StringType(),
-        "email": T.StringType(),
-        "first_name": T.StringType(),
-        "last_name": T.StringType(),
-        "last_login": T.TimestampType(),
-        "registration_date": T.DateType(),
-        "preferences": PREFERENCES_TYPE,
-        "subscription_level": T.StringType(),
-        "source": SOURCE_TYPE,
-    }
-    return T.StructType([T.StructField(c, types[c]) for c in PROFILE_COLUMNS])
+    def table(self, spark: SparkSession) -> DataFrame:
+        versions = self.state.rows(spark).where(F.col("_change_type") != DELETE)
+        return versions.withColumn("__START_AT", cdc.sequence_struct()).select(*HISTORY_COLUMNS)

@@ -11,6 +11,7 @@ from ledgerline.schemas import CHANGE_SCHEMA
 from ledgerline.sources.tables import read_stream
 from ledgerline.streaming import flows
 from ledgerline.streaming.cdc_state import CurrentStateStream, HistoryStream
+from tests.helpers import change, feed, payload
 
 
 def _split(spark, data_dir, folder, parts=4):
@@ -94,3 +95,19 @@ def test_commit_counts_stream(spark, sf001, tmp_dir):
         F.col("_commit_timestamp").alias("commit_timestamp"),
     ).agg(F.count(F.lit(1)).alias("rcrd_cnt"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_batch_rewrites_only_its_keys_bucket(spark, tmp_dir):
+    users = [f"u{n}" for n in range(40)]
+    first = feed(spark, [change(u, n, 1, value=payload(u)) for n, u in enumerate(users)])
+    late = feed(spark, [change("late", 3.5, 2, value=payload("u3", level="Basic"))])
+    both = cdc.profile_changes(first.unionByName(late))
+    for job, want in (
+        (CurrentStateStream(f"{tmp_dir}/current", buckets=8), cdc.current_state(both)),
+        (HistoryStream(f"{tmp_dir}/history", buckets=8), cdc.history(both)),
+    ):
+        assert len(job.merge(first, 0)) == 8
+        assert len(job.merge(late, 1)) == 1
+        assert job.merge(late, 1) == []
+        got = job.table(spark)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
