@@ -16,13 +16,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.payload import with_profile_fields
 from ledgerline.functions.names import archive_table_name_of, raw_table_name_of
 from ledgerline.operators import archive, cdc, changes, deletes, quality
 from ledgerline.schemas import CHANGE_SCHEMA, DELETE, INSERT, MESSAGE_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from ledgerline.session import new_work_dir, use_utc
 from ledgerline.sources import fs
 from ledgerline.sources.changelog import ChangeLog
-from ledgerline.sources.tables import read_stream, read_table, table_path, typed_empty
+from ledgerline.sources.tables import read_stream, read_table, stored, table_path, typed_empty
 from ledgerline.sources.topics import recorded_batch, recorded_stream, publish, to_raw
 from ledgerline.streaming import flows
 from ledgerline.streaming.cdc_state import CurrentStateStream, HistoryStream
@@ -129,8 +130,7 @@ def archive_follow(spark: SparkSession, data_dir: str, root: str | None = None)
     """Append the raw table's insert-only commits to the archive as a stream."""
     root = _start(spark, "archive_follow", root)
     flows.follow_into_archive(feed_stream(spark, data_dir), f"{root}/follow", f"{root}/checkpoint")
-    rows = flows.read_batches(spark, f"{root}/follow", RAW_SCHEMA)
-    return rows if rows is not None else typed_empty(spark, RAW_SCHEMA)
+    return flows.followed(spark, f"{root}/follow")
 
 
 def raw_restore_job(spark: SparkSession, data_dir: str, keep_deleted: bool = True, root: str | None = None) -> DataFrame:
@@ -159,8 +159,7 @@ def deleted_records_audit(spark: SparkSession, data_dir: str, root: str | None =
     """Audit trail of deleted raw rows, with a materialized one-row count beside it."""
     root = _start(spark, "deleted_records", root)
     flows.audit_deletes(feed_stream(spark, data_dir), f"{root}/audit", f"{root}/mv_deleted_count", f"{root}/checkpoint")
-    rows = flows.read_batches(spark, f"{root}/audit")
-    return rows if rows is not None else flows.audit_rows(typed_empty(spark, CHANGE_SCHEMA))
+    return flows.read_audit(spark, f"{root}/audit")
 
 
 def profiles_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -219,16 +218,20 @@ def scoped_delete(spark: SparkSession, data_dir: str, root: str | None = None) -
     return delete_by_request(log_, read_table(spark, data_dir, "delete_requests"), scoped=True)
 
 
-def change_log_write(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Ingest the profiles topic into a change log (one commit per batch), then delete by request."""
-    root = _start(spark, "change_log", root)
-    log_ = ChangeLog(spark, f"{root}/profiles_bronze_changes")
-    stream = to_raw(recorded_stream(spark, table_path(data_dir, TOPICS), PROFILES_TOPIC, "earliest", state_dir=root))
+def ingest_into_log(log_: ChangeLog, messages: DataFrame, checkpoint: str) -> None:
+    """Append a stream of messages to the raw table's change log, one commit per batch."""
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         log_.commit(batch, INSERT, flow="ingest", batch=batch_id)
 
-    flows.run_available(flows.for_each_batch(stream, f"{root}/checkpoint", commit_batch))
+    flows.run_available(flows.for_each_batch(to_raw(messages), checkpoint, commit_batch))
+
+
+def change_log_write(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest the profiles topic into a change log (one commit per batch), then delete by request."""
+    root = _start(spark, "change_log", root)
+    log_ = ChangeLog(spark, f"{root}/profiles_bronze_changes")
+    ingest_into_log(log_, recorded_stream(spark, table_path(data_dir, TOPICS), PROFILES_TOPIC, "earliest"), f"{root}/checkpoint")
     delete_by_request(log_, read_table(spark, data_dir, "delete_requests"), scoped=False)
     return log_.changes()
 
@@ -317,74 +320,107 @@ def run_downstream(spark: SparkSession, changes_stream: DataFrame, root: str) ->
     profiles = current.table(spark)
     bounds = profiles.agg(F.min("source.offset").alias("min_offset"), F.max("source.offset").alias("max_offset"))
     deletes.random_offsets(bounds).write.mode("overwrite").parquet(f"{root}/mv_random_offset_deletes")
-    tables = {
+    return {
         "profiles": profiles,
         "profiles_scd2": history.table(spark),
         "profiles_quarantine": spark.read.parquet(f"{root}/profiles_quarantine"),
         "profile_commits": spark.read.parquet(f"{root}/profile_commits"),
         "mv_deleted_profile_rcrd_cnt": spark.read.parquet(f"{root}/mv_deleted_profile_rcrd_cnt"),
         "mv_random_offset_deletes": spark.read.parquet(f"{root}/mv_random_offset_deletes"),
+        "deleted_records_from_profiles_bronze": flows.read_audit(spark, f"{root}/deleted_records"),
     }
-    audit = flows.read_batches(spark, f"{root}/deleted_records")
-    if audit is not None:
-        tables["deleted_records_from_profiles_bronze"] = audit
-    return tables
 
 
 def daily_update(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One triggered update: every flow once, in dependency order, then stop.
 
-    Topics go to their raw tables and archives; the raw table's change feed
-    then feeds the current-state, history, quarantine, audit and count
-    tables, and the materialized views and rule counts are refreshed.
-    Returns one row per table with its row count.
+    Topics go to their raw tables and archives.  New profile messages continue
+    the raw table's change feed, and that feeds the current-state, history,
+    quarantine, audit and count tables; the materialized views and rule counts
+    are refreshed.  Returns one row per table with its row count.
     """
     root = _start(spark, "daily_update", root)
     accepted, _ = _catalog_plan(spark, data_dir)
+    recorded = table_path(data_dir, TOPICS)
     tables: dict[str, DataFrame] = {}
+    log_ = ChangeLog(spark, f"{root}/profiles_bronze_changes", base=read_table(spark, data_dir, FEED))
     for topic, starting in accepted:
-        path = ingest_topic(spark, table_path(data_dir, TOPICS), topic, starting, f"{root}/topics")
-        tables[raw_table_name_of(topic)] = spark.read.schema(RAW_SCHEMA).parquet(path)
-    flows.follow_into_archive(feed_stream(spark, data_dir), f"{root}/profiles_sink_follow", f"{root}/_checkpoints/follow")
-    feed = read_table(spark, data_dir, FEED)
-    tables.update(run_downstream(spark, feed_stream(spark, data_dir), root))
-    quality.expectation_metrics(cdc.profile_changes(feed)).write.mode("overwrite").parquet(f"{root}/expectation_metrics")
+        if topic == PROFILES_TOPIC:
+            messages = recorded_stream(spark, recorded, topic, starting, state_dir=f"{root}/_state/profiles")
+            ingest_into_log(log_, messages, f"{root}/_checkpoints/profiles_bronze")
+            seed_archive(recorded_batch(spark, recorded, topic), f"{root}/profiles_sink")
+        else:
+            path = ingest_topic(spark, recorded, topic, starting, f"{root}/topics")
+            tables[raw_table_name_of(topic)] = spark.read.schema(RAW_SCHEMA).parquet(path)
+    changes_stream = feed_stream(spark, data_dir).unionByName(log_.stream())
+    flows.follow_into_archive(changes_stream, f"{root}/profiles_sink/follow", f"{root}/_checkpoints/follow")
+    tables |= run_downstream(spark, changes_stream, root)
+    metrics = quality.expectation_metrics(cdc.profile_changes(log_.changes()))
+    metrics.write.mode("overwrite").parquet(f"{root}/expectation_metrics")
     tables["expectation_metrics"] = spark.read.parquet(f"{root}/expectation_metrics")
+    tables["profiles_bronze"] = changes.positions(log_.changes())
+    tables["profiles_sink"] = flows.followed(spark, f"{root}/profiles_sink/follow").select("recordId")
     return _summary(spark, tables)
 
 
+def update_restored(spark: SparkSession, archived: DataFrame, recorded_path: str, root: str, starting: str = "latest") -> dict[str, DataFrame]:
+    """One update of the profile tables in ``root``, whose raw table began as a restored archive.
+
+    The first update restores the archive as the first commit of a new change
+    log.  Each one then adds the messages that arrived since the last, appends
+    them to the archive's continuation and updates every downstream table from
+    the log's new commits.  Returns the tables by name.
+    """
+    log_ = ChangeLog(spark, f"{root}/profiles_bronze_changes")
+    restored = log_.commit(archive.restore(archived), INSERT, flow="restore", batch=0)
+    messages = recorded_stream(spark, recorded_path, PROFILES_TOPIC, starting, state_dir=root)
+    ingest_into_log(log_, messages, f"{root}/_checkpoints/profiles_bronze")
+    # The restored rows are in the archive already.
+    new_rows = log_.stream().where(F.col("_commit_version") > F.lit(restored))
+    flows.follow_into_archive(new_rows, f"{root}/profiles_sink/follow", f"{root}/_checkpoints/follow")
+    tables = run_downstream(spark, log_.stream(), root)
+    tables["profiles_bronze"] = changes.positions(log_.changes())
+    tables["profiles_sink"] = flows.followed(spark, f"{root}/profiles_sink/follow")
+    return tables
+
+
 def full_refresh_downstream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Full refresh: restore the raw table from the archive, then rebuild every downstream table.
 
-    The restored rows become the first commit of a new change log, which the
-    downstream flows read from scratch with new checkpoints; live ingest
-    resumes at its default position.  Returns one row per table with its
-    row count.
+    Live ingest then resumes at its default position.  Returns one row per
+    table with its row count.
     """
     root = _start(spark, "full_refresh_downstream", root)
     arch_path = table_path(data_dir, "archive_records")
     arch = spark.read.parquet(arch_path) if fs.exists(spark, arch_path) else typed_empty(spark, RAW_SCHEMA)
-    restored = archive.restore(arch)
-    log_ = ChangeLog(spark, f"{root}/profiles_bronze_changes")
-    log_.commit(restored, INSERT, flow="backfill", batch=0)
-    live = recorded_stream(spark, table_path(data_dir, TOPICS), PROFILES_TOPIC, "latest", state_dir=root)
+    return _summary(spark, update_restored(spark, arch, table_path(data_dir, TOPICS), root))
 
-    def commit_live(batch: DataFrame, batch_id: int) -> None:
-        log_.commit(batch, INSERT, flow="live", batch=batch_id)
-
-    flows.run_available(flows.for_each_batch(to_raw(live), f"{root}/_checkpoints/live", commit_live))
-    changes_stream = read_stream(spark, log_.path, _log_schema())
-    tables = run_downstream(spark, changes_stream, root)
-    tables["profiles_bronze"] = changes.snapshot(log_.changes())
-    return _summary(spark, tables)
 
+def _users(current: DataFrame, history: DataFrame, when: str) -> DataFrame:
+    """Per user, whether the current table has them and whether the history has an open version."""
+    has = current.select("user_id", F.lit(True).alias("c"), F.lit(False).alias("h"))
+    has_open = cdc.open_versions(history).select("user_id", F.lit(False).alias("c"), F.lit(True).alias("h"))
+    return has.unionByName(has_open).groupBy("user_id").agg(F.max("c").alias(f"current_{when}"), F.max("h").alias(f"open_{when}"))
 
-def _log_schema():
-    from pyspark.sql import types as T
 
-    fields = [f for f in CHANGE_SCHEMA.fields if f.name != "_commit_version"]
-    return T.StructType(fields + [T.StructField("_commit_version", T.LongType())])
+def delete_propagation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Delete raw rows on request, update the downstream tables, and report what it did to each user.
 
+    One row per user with deleted rows: their number, and whether the
+    current-state table had and has the user, and the history an open version.
+    """
+    root = _start(spark, "delete_propagation", root)
+    log_ = ChangeLog(spark, f"{root}/profiles_bronze_changes", base=read_table(spark, data_dir, FEED))
+    changes_stream = feed_stream(spark, data_dir).unionByName(log_.stream())
+    tables = run_downstream(spark, changes_stream, root)
+    before = stored(_users(tables["profiles"], tables["profiles_scd2"], "before"), "users_before_delete")
+    deleted = delete_by_request(log_, read_table(spark, data_dir, "delete_requests"), scoped=False)
+    tables = run_downstream(spark, changes_stream, root)
+    after = _users(tables["profiles"], tables["profiles_scd2"], "after")
+    users = with_profile_fields(deleted).where(F.col("user_id").isNotNull()).groupBy("user_id")
+    report = users.agg(F.count(F.lit(1)).alias("deleted_rows")).join(before, "user_id", "left").join(after, "user_id", "left")
+    flags = ["current_before", "current_after", "open_before", "open_after"]
+    return report.select("user_id", "deleted_rows", *[F.coalesce(c, F.lit(False)).alias(c) for c in flags])
 
 
 # -- reference SQL (DuckDB) --------------------------------------------------

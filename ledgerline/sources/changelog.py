@@ -21,9 +21,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA, RAW_COLUMNS
 from ledgerline.sources import fs
+from ledgerline.sources.tables import read_stream
 
 
 @dataclass(frozen=True)
@@ -94,10 +96,16 @@ class ChangeLog:
         done = self.commits()
         if not done:
             return self.spark.createDataFrame([], CHANGE_SCHEMA)
-        df = self.spark.read.schema(_stored_schema()).option("basePath", self.path).parquet(
-            *[f"{self.path}/_commit_version={c.version}" for c in done]
-        )
-        return df.select(*CHANGE_COLUMNS)
+        # Versions are taken in order, so only the next one may be incomplete.
+        rows = self.spark.read.schema(CHANGE_SCHEMA).parquet(self.path)
+        return rows.where(F.col("_commit_version") <= F.lit(done[-1].version)).select(*CHANGE_COLUMNS)
+
+    def stream(self) -> DataFrame:
+        """The change rows of this log, without its base, as a stream."""
+        fs.make_dirs(self.spark, self.path)
+        # A file stream matches columns by position and puts the folders' column last.
+        stored = T.StructType(sorted(CHANGE_SCHEMA.fields, key=lambda f: f.name == "_commit_version"))
+        return read_stream(self.spark, self.path, stored).select(*CHANGE_COLUMNS)
 
     def changes(self) -> DataFrame:
         """The whole change feed: the base's rows, then this log's commits."""
@@ -106,9 +114,3 @@ class ChangeLog:
             return own
         return self.base.select(*CHANGE_COLUMNS).unionByName(own)
 
-
-def _stored_schema():
-    from pyspark.sql import types as T
-
-    fields = [f for f in CHANGE_SCHEMA.fields if f.name != "_commit_version"]
-    return T.StructType(fields + [T.StructField("_commit_version", T.LongType())])

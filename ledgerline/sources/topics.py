@@ -117,13 +117,15 @@ def recorded_batch(spark: SparkSession, recorded_path: str, topic: str) -> DataF
 def to_raw(messages: DataFrame, ingest_time: Column | None = None) -> DataFrame:
     """Raw-table rows from messages: record id first, value as text, ingest time last.
 
+    Bytes that aren't UTF-8 show as U+FFFD in the text.
+
     ``ingest_time`` defaults to ``current_timestamp()``, which a streaming
     micro-batch evaluates once per batch.
     """
     return messages.select(
         record_id().alias("recordId"),
         *MESSAGE_COLUMNS,
-        F.col("value").cast("string").alias("value_str"),
+        F.make_valid_utf8(F.col("value").cast("string")).alias("value_str"),
         (ingest_time if ingest_time is not None else F.current_timestamp()).alias("ingestTime"),
     ).select(*RAW_COLUMNS)
 

@@ -14,12 +14,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators import cdc, quality
 from ledgerline.operators.appending import align_by_name
-from ledgerline.schemas import CHANGE_META, DELETE, INSERT, RAW_COLUMNS
+from ledgerline.schemas import CHANGE_META, CHANGE_SCHEMA, DELETE, INSERT, RAW_COLUMNS, RAW_SCHEMA
 from ledgerline.sources import fs
+from ledgerline.sources.tables import typed_empty
+
+FOLLOWED_SCHEMA = T.StructType([*RAW_SCHEMA.fields, CHANGE_SCHEMA["_commit_version"]])
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -42,15 +46,6 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids under ``root`` whose folders were completely written."""
-    out = []
-    for name in fs.list_names(spark, root):
-        if name.startswith("batch=") and fs.has_success_marker(spark, f"{root}/{name}"):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def for_each_batch(
     df: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], None], name: str | None = None
 ) -> StreamingQuery:
@@ -60,15 +55,11 @@ def for_each_batch(
     return w.start()
 
 
-def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """Rows of every completely written batch folder under ``root`` (None when there is none)."""
-    done = committed_batches(spark, root)
-    if not done:
-        return None
-    reader = spark.read.option("basePath", root)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(*[batch_folder(root, b) for b in done]).drop("batch")
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Rows of every batch folder under ``root``, read when no stream is writing there."""
+    if not fs.exists(spark, root):
+        return typed_empty(spark, schema)
+    return spark.read.schema(schema).parquet(root).select(*schema.names)
 
 
 # -- raw ingest ----------------------------------------------------------------
@@ -82,18 +73,27 @@ def follow_into_archive(changes_stream: DataFrame, archive_root: str, checkpoint
     """Append the raw table's insert-only commits to the archive.
 
     A commit holding any delete, update or truncate row contributes nothing,
-    so deletes never reach the archive.  Each commit is read whole within one
-    micro-batch (the change log stores commits as units).
+    so deletes never reach the archive.  A commit may arrive in several
+    micro-batches: the versions of rewriting commits are kept beside the rows,
+    and :func:`followed` leaves out what had arrived of them before.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rewriting = batch.where(F.col("_change_type") != INSERT).select("_commit_version").distinct()
-        kept = batch.join(rewriting, "_commit_version", "left_anti").select(*RAW_COLUMNS)
-        kept.write.mode("overwrite").parquet(batch_folder(archive_root, batch_id))
+        rewriting.write.mode("overwrite").parquet(batch_folder(f"{archive_root}/rewriting", batch_id))
+        kept = batch.where(F.col("_change_type") == INSERT).join(rewriting, "_commit_version", "left_anti")
+        kept.select(*FOLLOWED_SCHEMA.names).write.mode("overwrite").parquet(batch_folder(f"{archive_root}/rows", batch_id))
 
     run_available(for_each_batch(changes_stream, checkpoint, handle))
 
 
+def followed(spark: SparkSession, archive_root: str) -> DataFrame:
+    """Archive rows that :func:`follow_into_archive` has appended."""
+    rewriting = read_batches(spark, f"{archive_root}/rewriting", T.StructType([CHANGE_SCHEMA["_commit_version"]]))
+    rows = read_batches(spark, f"{archive_root}/rows", FOLLOWED_SCHEMA)
+    return rows.join(rewriting, "_commit_version", "left_anti").select(*RAW_COLUMNS)
+
+
 # -- change-feed consumers -----------------------------------------------------
 def count_commits(changes_stream: DataFrame, table_path: str, checkpoint: str) -> None:
     """Keep a running count of change rows per change type and commit.
@@ -138,13 +138,14 @@ def audit_deletes(changes_stream: DataFrame, audit_root: str, count_path: str, c
         rows.write.mode("overwrite").parquet(batch_folder(audit_root, batch_id))
 
     run_available(for_each_batch(changes_stream, checkpoint, handle))
-    audit = read_batches(spark, audit_root, target)
-    total = audit.agg(F.count(F.lit(1)).alias("cnt")) if audit is not None else spark.range(1).select(
-        F.lit(0).cast("bigint").alias("cnt")
-    )
+    total = read_batches(spark, audit_root, target).agg(F.count(F.lit(1)).alias("cnt"))
     total.coalesce(1).write.mode("overwrite").parquet(count_path)
 
 
+def read_audit(spark: SparkSession, audit_root: str) -> DataFrame:
+    return read_batches(spark, audit_root, audit_rows(typed_empty(spark, CHANGE_SCHEMA)).schema)
+
+
 def quarantine_stream(changes_stream: DataFrame, table_path: str, checkpoint: str, keep_unknown: bool = False) -> None:
     """Append non-English changes (parsed) to the quarantine table."""
     rows = quality.quarantine(cdc.profile_changes(changes_stream), keep_unknown=keep_unknown)
