@@ -28,10 +28,13 @@ common-subexpression elimination.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import PREFERENCES_TYPE, PROFILE_FIELDS
+from ledgerline.sources.tables import stored
 
 # JSON white space, trimmed before checking that a payload is one object.
 JSON_SPACE = " \t\n\r"
@@ -72,8 +75,8 @@ def _s(path: str) -> str:
     return "_pl_s_" + path.replace(".", "__")
 
 
-def _temp_columns() -> list[str]:
-    return [_V] + [f(p) for p in CONTRACT_FIELDS for f in (_x, _k, _s)]
+def _temp_columns(fields: Sequence[str] = CONTRACT_FIELDS) -> list[str]:
+    return [_V] + [f(p) for p in fields for f in (_x, _k, _s)]
 
 
 def wrapped_variant(text: Column) -> Column:
@@ -97,19 +100,19 @@ def single_value(wrapped: Column) -> Column:
     return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), wrapped)
 
 
-def _stage_fields(df: DataFrame, text: Column) -> DataFrame:
-    """Add the payload variant and, per contract field, its variant, JSON type and text."""
+def _stage_fields(df: DataFrame, text: Column, fields: Sequence[str] = CONTRACT_FIELDS) -> DataFrame:
+    """Add the payload variant and, per field, its variant, JSON type and text."""
     df = df.withColumn(_V, wrapped_variant(text)).withColumn(_V, single_value(F.col(_V)))
-    df = df.withColumns({_x(p): F.try_variant_get(F.col(_V), f"$[0].{p}", "variant") for p in CONTRACT_FIELDS})
-    df = df.withColumns({_k(p): F.schema_of_variant(F.col(_x(p))) for p in CONTRACT_FIELDS})
+    df = df.withColumns({_x(p): F.try_variant_get(F.col(_V), f"$[0].{p}", "variant") for p in fields})
+    df = df.withColumns({_k(p): F.schema_of_variant(F.col(_x(p))) for p in fields})
     # A variant rounds numbers of many digits; the payload has them whole.
-    number = {p: ~_kind(p).isin("STRING", "BOOLEAN") for p in CONTRACT_FIELDS}
+    number = {p: ~_kind(p).isin("STRING", "BOOLEAN") for p in fields}
     return df.withColumns(
         {
             _s(p): F.when(_scalar(p) & number[p], F.get_json_object(text, f"$.{p}")).when(
                 _scalar(p), F.try_variant_get(F.col(_x(p)), "$", "string")
             )
-            for p in CONTRACT_FIELDS
+            for p in fields
         }
     )
 
@@ -194,6 +197,51 @@ def with_profile_fields(
     return staged.withColumns({f: values[f] for f in PROFILE_FIELDS}).drop(*_temp_columns())
 
 
+def with_login_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``user_id``, ``device`` and ``login_at`` of the login event in the binary message ``value``.
+
+    They are read like a profile's string fields and its ``last_login``; all are
+    NULL for a message that isn't UTF-8 text of one JSON object.
+    """
+    fields = ["user_id", "device", "login_at"]
+    text = F.col(value).cast("string")
+    staged = _stage_fields(df, F.when(F.is_valid_utf8(text), text), fields)
+    read = {"user_id": F.col(_s("user_id")), "device": F.col(_s("device")), "login_at": _timestamp("login_at")}
+    return staged.withColumns(read).drop(*_temp_columns(fields))
+
+
+def object_fields(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Every field of the JSON objects in the binary column ``value``, one row each.
+
+    Adds ``path``, the field names from the top joined by '.', and ``type``, the
+    JSON type of its value.  Objects directly in objects are entered, arrays
+    aren't; messages that aren't UTF-8 text of one object give no row.  One pass
+    runs per level of nesting.
+    """
+    others = [c for c in messages.columns if c != value]
+    text = F.col(value).cast("string")
+    node = single_value(wrapped_variant(F.when(F.is_valid_utf8(text), text)))
+    level = messages.select(*others, F.lit(None).cast("string").alias("path"), node.alias("_node"))
+    level = level.withColumn("_node", F.try_variant_get("_node", "$[0]", "variant"))
+    out = None
+    while True:
+        inner = messages.sparkSession.tvf.variant_explode(F.col("_node").outer())
+        fields = level.where(F.col("_node").isNotNull()).lateralJoin(inner)
+        kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+        fields = stored(fields.select(*others, F.concat_ws(".", "path", "key").alias("path"), _json_type(kind).alias("type"), F.col("value").alias("_node")), "json_fields")
+        found = fields.drop("_node")
+        out = found if out is None else out.unionByName(found)
+        level = fields.where(F.col("type") == "object").drop("type")
+        if level.isEmpty():
+            return out
+
+
+def _json_type(kind: Column) -> Column:
+    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+    named = [F.when(kind == k, F.lit(name)) for k, name in names.items()]
+    return F.coalesce(*named, F.lit("number"))
+
+
 def with_contract_violations(df: DataFrame, value: str = "value", name: str = "violations") -> DataFrame:
     """Add ``name``: codes of the contract rules the binary message ``value`` breaks.
 

@@ -20,6 +20,7 @@ matter: a late change with an older message time never overrides a newer one.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -170,6 +171,50 @@ def as_of(hist: DataFrame, at: Column) -> DataFrame:
     return hist.where(start_ok & end_ok).select(*PROFILE_COLUMNS)
 
 
+def with_version_at(events: DataFrame, hist: DataFrame, at: str, columns: Sequence[str]) -> DataFrame:
+    """Add to each event the ``columns`` of its user's version open at time ``at``, and its start as ``valid_from``.
+
+    Events keep their rows, with NULLs where the user had no open version.
+    Versions and events are sorted together, so a user with many of both
+    costs no more than their sum.
+    """
+    begin, end = F.col("__START_AT.timestamp"), F.col("__END_AT.timestamp")
+    version = F.struct(begin.alias("valid_from"), end.alias("until"), *columns)
+    versions = hist.where(end.isNull() | (end > begin)).select(
+        KEY, F.struct(begin.alias("at"), F.lit(0).alias("event")).alias("_order"), version.alias("_version")
+    )
+    rows = events.select(
+        KEY, F.struct(F.col(at).alias("at"), F.lit(1).alias("event")).alias("_order"), F.struct(*events.columns).alias("_event")
+    )
+    both = ordering.in_slices(versions.unionByName(rows, allowMissingColumns=True), [KEY], F.col("_order"))
+    both = ordering.with_running_max(both, [KEY], F.col("_order"), F.col("_version"), "_last").where(F.col("_event").isNotNull())
+    valid = F.col("_last.until").isNull() | (F.col("_last.until") > F.col(f"_event.{at}"))
+    found = F.when(valid & F.col(f"_event.{at}").isNotNull() & F.col(KEY).isNotNull(), F.col("_last"))
+    return both.select("_event.*", *[found.getField(c).alias(c) for c in [*columns, "valid_from"]])
+
+
+def levels_per_day(hist: DataFrame) -> DataFrame:
+    """Users per subscription level at the end of each day, from the first version's day to the last one's.
+
+    A version adds a user from the day it starts and takes them off on the day
+    it ends; these steps are summed per level, so no version is repeated for
+    its days.
+    """
+    begin, end = F.to_date("__START_AT.timestamp"), F.to_date("__END_AT.timestamp")
+    lasting = hist.where(end.isNull() | (begin < end))
+    steps = lasting.select("subscription_level", begin.alias("day"), F.lit(1).alias("step")).unionByName(
+        lasting.where(end.isNotNull()).select("subscription_level", end.alias("day"), F.lit(-1).alias("step"))
+    )
+    steps = steps.groupBy("subscription_level", "day").agg(F.sum("step").alias("step"))
+    # One row per level and day from here on.
+    by_day = Window.partitionBy("subscription_level").orderBy("day")
+    last = hist.select(F.max(begin)).scalar()
+    until = F.least(F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last), last)
+    spans = steps.select("subscription_level", "day", until.alias("until"), F.sum("step").over(by_day).alias("users"))
+    spans = spans.where((F.col("users") > 0) & (F.col("day") <= F.col("until")))
+    return spans.select(F.explode(F.sequence("day", "until")).alias("day"), "subscription_level", "users")
+
+
 def changes_only(hist: DataFrame) -> DataFrame:
     """History with runs of unchanged, back-to-back versions merged into one.
 

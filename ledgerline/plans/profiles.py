@@ -8,10 +8,12 @@ a new folder of the session's checkpoint root and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.payload import with_login_fields, with_profile_fields
 from ledgerline.operators import cdc, changes, deletes, quality
 from ledgerline.schemas import DELETE
 from ledgerline.session import new_work_dir, use_utc
@@ -168,6 +170,52 @@ def profiles_as_of(spark: SparkSession, data_dir: str, at: dt.datetime = AS_OF_D
     return cdc.as_of(history_of(feed(spark, data_dir)), F.lit(at).cast("timestamp"))
 
 
+def history_as_of_version(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """The history table as the feed stood at a commit version, to reproduce a past report.
+
+    By default that is the last version committed before :data:`AS_OF_DEFAULT`.
+    """
+    raw = feed(spark, data_dir)
+    if version is None:
+        past = raw.where(F.col("_commit_timestamp") < F.lit(AS_OF_DEFAULT).cast("timestamp"))
+        version = changes.latest_version(past)
+    return history_of(raw.where(F.col("_commit_version") <= F.lit(version).cast("bigint")))
+
+
+def subscription_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per subscription level at the end of each day (UTC)."""
+    return cdc.levels_per_day(stored(history_of(feed(spark, data_dir)), "history"))
+
+
+def logins_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each login event with the profile its user had at that moment; repeated deliveries count once."""
+    use_utc(spark)
+    messages = read_table(spark, data_dir, "topic_messages").where(F.col("topic") == "app.logins")
+    logins = with_login_fields(messages.select("partition", "offset", "value").dropDuplicates(["partition", "offset"]))
+    logins = logins.select("partition", "offset", "user_id", "login_at", "device")
+    return cdc.with_version_at(logins, history_of(feed(spark, data_dir)), "login_at", ["email", "subscription_level", "preferences"])
+
+
+def stored_user_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that each stored table holds of each user, for access and erasure requests."""
+    raw = feed(spark, data_dir)
+    parsed = stored(cdc.profile_changes(raw), "parsed_feed")
+    tables = {
+        "raw_rows": with_profile_fields(changes.snapshot(raw)),
+        "archive_rows": with_profile_fields(read_table(spark, data_dir, "archive_records")),
+        "current_rows": cdc.current_state(parsed),
+        "history_rows": cdc.history(parsed),
+        "quarantine_rows": quality.quarantine(parsed),
+        "deleted_rows": parsed.where(F.col("_change_type") == DELETE),
+    }
+    counts = [
+        t.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("table", F.lit(name))
+        for name, t in tables.items()
+    ]
+    per_table = [F.coalesce(F.sum(F.when(F.col("table") == name, F.col("rows"))), F.lit(0)).alias(name) for name in tables]
+    return reduce(DataFrame.unionByName, counts).groupBy("user_id").agg(*per_table)
+
+
 def scd2_versions_per_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.versions_per_commit(history_of(feed(spark, data_dir)))
 
@@ -183,6 +231,18 @@ def quarantine_with_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quarantine(parsed_feed(spark, data_dir), keep_unknown=True)
 
 
+def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined changes whose language a later change of the same user fixed.
+
+    Stores the quarantine in two parts and returns the released one; what
+    remains quarantined lies beside it, under ``released=false``.
+    """
+    out = new_work_dir(spark, "profiles_quarantine")
+    rows = quality.quarantine_with_fix(parsed_feed(spark, data_dir))
+    rows.withColumn("released", F.col("fixed_at").isNotNull()).write.partitionBy("released").parquet(out)
+    return spark.read.schema(rows.schema.add("released", "boolean")).parquet(out).where("released").drop("released")
+
+
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quarantine_summary(quality.quarantine(parsed_feed(spark, data_dir)))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import archive, changes, deletes, monitor, quality
 from ledgerline.operators.appending import align_by_name
 from ledgerline.schemas import CHANGE_META, INSERT, RAW_COLUMNS, RAW_SCHEMA
+from ledgerline.functions.payload import object_fields
 from ledgerline.functions.names import archive_table_name, raw_table_name
 from ledgerline.operators.archive import with_fingerprint
 from ledgerline.session import use_utc
@@ -164,6 +165,17 @@ def append_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.select(*RAW_COLUMNS).unionByName(align_by_name(src, target.select(*RAW_COLUMNS).schema))
 
 
+def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON fields and types that each topic's messages carry, how many have them and since when."""
+    messages = _table(spark, data_dir, "topic_messages").select("topic", "partition", "offset", "timestamp", "value")
+    position = ["topic", "path", "type", "partition", "offset"]
+    # Repeated deliveries are reduced first, so that counting needs no distinct.
+    per_message = object_fields(messages).groupBy(*position).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    return per_message.groupBy("topic", "path", "type").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen")
+    )
+
+
 # -- topics ------------------------------------------------------------------
 def topic_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and archive table names per catalog topic, flagging collisions."""
