@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.payload import with_profile_fields
 from ledgerline.plans import jobs, profiles
 from ledgerline.schemas import MESSAGE_SCHEMA
+from tests.helpers import at, change, feed, payload
 
 AT = dt.datetime(2026, 3, 1)
 
@@ -81,3 +82,48 @@ def test_reports_are_stored(spark, sf001):
     assert profiles.expectation_metrics(spark, sf001).inputFiles()
     low, high = profiles.current_offset_bounds(spark, sf001).first()
     assert draws.where(F.col("random_offsets").between(low, high)).count() == 10
+
+
+def profile_messages(spark, folder, numbers):
+    """Append profile messages, made up for the test, of five users to the recorded topics."""
+    rows = [(None, payload(f"u{n % 5}", level=f"level {n}").encode(), "profiles", 0, n, at(n), 0) for n in numbers]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/topic_messages.parquet")
+
+
+def test_updates_continue_from_the_last_one(spark, tmp_dir):
+    add_catalog(spark, tmp_dir, ("profiles", None), ("app.logins", None))
+    feed(spark, [change("a", 0, 1, value=payload("u0")), change("b", 0, 1, value=payload("u9"))]).write.parquet(f"{tmp_dir}/bronze_changes.parquet")
+    profile_messages(spark, tmp_dir, range(3))
+    root = f"{tmp_dir}/root"
+    first = {r["table"]: r["rows"] for r in jobs.daily_update(spark, tmp_dir, root=root).collect()}
+    assert (first["profiles_bronze"], first["profiles"], first["profiles_scd2"]) == (2, 2, 2)
+    profile_messages(spark, tmp_dir, range(3, 11))
+    for _ in range(2):
+        later = {r["table"]: r["rows"] for r in jobs.daily_update(spark, tmp_dir, root=root).collect()}
+        assert (later["profiles_bronze"], later["profiles"], later["profiles_scd2"], later["profiles_sink"]) == (10, 6, 10, 10)
+
+
+def test_refreshed_tables_gain_new_messages(spark, sf001, tmp_dir):
+    archived = spark.read.parquet(f"{sf001}/archive_records.parquet")
+    profile_messages(spark, tmp_dir, range(4))
+    recorded = f"{tmp_dir}/topic_messages.parquet"
+    jobs.update_restored(spark, archived, recorded, f"{tmp_dir}/two", "earliest")
+    profile_messages(spark, tmp_dir, range(4, 9))
+    two = jobs.update_restored(spark, archived, recorded, f"{tmp_dir}/two", "earliest")
+    one = jobs.update_restored(spark, archived, recorded, f"{tmp_dir}/one", "earliest")
+    # The time of ingest is the only difference.
+    found = [sorted(tuple(r) for r in t["profiles"].select("user_id", "subscription_level", "source.offset").collect()) for t in (one, two)]
+    assert found[0] == found[1]
+    assert two["profiles"].where("user_id in ('u0', 'u1', 'u2', 'u3', 'u4')").count() == 5
+    assert two["profiles_sink"].count() == 9
+    assert two["profiles_bronze"].count() == archived.select("recordId").distinct().count() + 9
+
+
+def test_deletes_reach_the_downstream_tables(spark, tmp_dir):
+    rows = [change(f"r{n}", n, n + 1, value=payload(f"u{n % 3}"), offset=n) for n in range(6)]
+    feed(spark, rows).write.parquet(f"{tmp_dir}/bronze_changes.parquet")
+    # Offsets 0 and 4: an old message of u0 and the newest one of u1.
+    requests = [(1, None, None, 0), (2, "profiles", 0, 4), (3, None, None, None)]
+    spark.createDataFrame(requests, "request_id long, topic string, partition int, offset long").write.parquet(f"{tmp_dir}/delete_requests.parquet")
+    got = {tuple(r) for r in jobs.delete_propagation(spark, tmp_dir).collect()}
+    assert got == {("u0", 1, True, True, True, True), ("u1", 1, True, False, True, False)}
