@@ -109,7 +109,7 @@ def _stage_fields(df: DataFrame, text: Column, fields: Sequence[str] = CONTRACT_
     number = {p: ~_kind(p).isin("STRING", "BOOLEAN") for p in fields}
     return df.withColumns(
         {
-            _s(p): F.when(_scalar(p) & number[p], F.get_json_object(text, f"$.{p}")).when(
+            _s(p): F.when(_scalar(p) & number[p], _number_text(text, p)).when(
                 _scalar(p), F.try_variant_get(F.col(_x(p)), "$", "string")
             )
             for p in fields
@@ -117,6 +117,18 @@ def _stage_fields(df: DataFrame, text: Column, fields: Sequence[str] = CONTRACT_
     )
 
 
+def _number_text(text: Column, path: str) -> Column:
+    """A number as the payload spells it, say ``12.50``.
+
+    JSON functions give ``12.5``; the payload's own text is taken where the first
+    number under that name has the same value.
+    """
+    value = F.get_json_object(text, f"$.{path}")
+    spelled = F.regexp_extract(text, rf'"{path.split(".")[-1]}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    fractional = value.contains(".") | value.contains("E")
+    return F.when(fractional & (spelled.try_cast("double") == value.try_cast("double")), spelled).otherwise(value)
+
+
 def _kind(p: str) -> Column:
     return F.col(_k(p))
 

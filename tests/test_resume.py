@@ -63,6 +63,8 @@ def test_as_of_default_is_midnight_utc():
         ('{"user_id":"u","x":[{"y":1}]}', "u"),
         ('{"user_id":123456789012345678901234567890123456789012}', "123456789012345678901234567890123456789012"),
         ('{"user_id":true}', "true"),
+        ('{"user_id":12.50}', "12.50"),
+        ('{"user_id": 1e3,"x":{"user_id":7}}', "1e3"),
     ],
 )
 def test_payload_is_one_object_with_whole_numbers(spark, text, user):
