@@ -3,8 +3,10 @@
 Documents with equal shingle sets count as one.  Band keys of their minima find
 candidates; the low bits of the minima, packed into bit planes, estimate how
 similar a candidate is to its bucket's first document.  What is similar forms a
-family, however long the chain.  All sets of a family are compared exactly, in
-blocks of bounded size, so that no link between two of them is missed.
+family, however long the chain.  Sets of a family are compared exactly, in
+blocks of bounded size.  Some sets are in every block of their family, so that
+most copies of a much-copied text are connected after one pass; only sets that
+aren't are compared with the other blocks, so that no link is missed.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ LOW_BITS = 4
 FAMILY = 0.5
 #: Documents and shingles in a block of a large family.
 BLOCK_ROWS, BLOCK_SHINGLES = 1000, 1 << 20
+#: One in so many sets of a block is in all other blocks of the family, too.
+SHARED = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -110,9 +114,12 @@ def _families(sets: DataFrame) -> DataFrame:
     return components(pairs.where(estimated_similarity(F.col("planes"), F.col("others")) >= FAMILY).select(F.col("set").alias("a"), F.col("first").alias("b")))
 
 
-def linked(hashes: np.ndarray, offsets: np.ndarray, block: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all rows which similar pairs connect; with two blocks, pairs across them are compared."""
-    sizes, group = np.diff(offsets), np.arange(len(offsets) - 1)
+def linked(hashes: np.ndarray, offsets: np.ndarray, block: np.ndarray, group: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all rows which similar pairs connect; with two blocks, pairs across them are compared.
+
+    Rows with the same number in ``group`` are connected already.
+    """
+    sizes, group = np.diff(offsets), group.copy()
     values, codes = np.unique(hashes, return_inverse=True)
     seen, links = np.zeros(len(values), np.int64), []
     across = len(np.unique(block)) > 1
@@ -148,12 +155,39 @@ def _compare(width: int, percent: int) -> Callable[[pa.Table], pa.Table]:
         # Of rows that repeat an id with another text, only the one with the set asked for counts.
         own = np.flatnonzero(pc.equal(sets, rows["set"].combine_chunks()).fill_null(False).to_numpy(zero_copy_only=False))
         hashes, offsets = gather(hashes, offsets, own)
-        links = own[np.array(linked(hashes, offsets, rows["block"].to_numpy()[own], percent), np.int64).reshape(-1, 2)]
+        group = rows["reached"].combine_chunks().dictionary_encode().indices.to_numpy()
+        links = own[np.array(linked(hashes, offsets, rows["block"].to_numpy()[own], group[own], percent), np.int64).reshape(-1, 2)]
         return pa.table({"a": sets.take(pa.array(links[:, 0])), "b": sets.take(pa.array(links[:, 1]))})
 
     return compare
 
 
+def _block_count(of: Column) -> Column:
+    """How many blocks the sets for which ``of`` holds need."""
+    return F.ceil(F.greatest(F.count_if(of) / BLOCK_ROWS, F.sum(F.when(of, F.col("n")).otherwise(0)) / BLOCK_SHINGLES)).cast("int")
+
+
+def _numbered(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("set"), blocks).cast("int")
+
+
+def _unconnected(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Sets of families in several blocks that links ``found`` so far leave apart, with the blocks they have to meet.
+
+    The largest connected part of a family isn't compared with itself again.
+    """
+    members = members.where("blocks > 1").drop("blocks", "block", "others")
+    members = members.join(found.select(F.col("node").alias("set"), F.col("component").alias("to")), "set", "left").withColumn("reached", F.coalesce("to", "set"))
+    parts = members.groupBy("component", "reached").agg(F.count("*").alias("rows"))
+    largest = parts.groupBy("component").agg(F.max(F.struct("rows", "reached")).getField("reached").alias("largest"), F.count("*").alias("parts"))
+    members = members.join(largest.where("parts > 1"), "component").withColumn("rest", F.col("reached") != F.col("largest"))
+    counts = members.groupBy("component").agg(_block_count(F.col("rest")).alias("rest_blocks"), _block_count(~F.col("rest")).alias("blocks"))
+    members = members.join(counts, "component")
+    block = F.when(F.col("rest"), _numbered("rest_blocks")).otherwise(F.col("rest_blocks") + _numbered("blocks"))
+    last = F.when(F.col("rest"), F.col("rest_blocks") + F.col("blocks")).otherwise(F.col("rest_blocks")) - 1
+    return members.select("id", "set", "component", "reached", block.alias("block"), F.sequence(F.lit(0), last).alias("others"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """Each document's component of near-duplicates.
 
@@ -173,14 +207,25 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = stored(known.where("set is not null").groupBy("set").agg(F.min("id").alias("id"), F.max("n").alias("n")), "sets")
     families = stored(_families(known.join(classes.select("set", "id"), ["set", "id"], "left_semi")), "families")
     families = families.withColumnRenamed("node", "set").join(classes, "set")
-    blocks = families.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = families.join(blocks, "component").select("id", "set", "component", "blocks", F.pmod(F.xxhash64("set"), "blocks").cast("int").alias("block"))
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(members, "id")
-    # Each pair of blocks is one group, and so is each block by itself.
-    pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = pairs.select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "text", "set", "block")
-    links = pairs.groupBy("component", "low", "high").applyInArrow(_compare(width, percent), "a binary, b binary")
-    classes = classes.join(components(links), F.col("set") == F.col("node"), "left").select("set", "id", F.coalesce("component", "set").alias("component"))
+    blocks = families.groupBy("component").agg(_block_count(F.lit(True)).alias("blocks"))
+    members = families.join(blocks, "component").withColumn("block", _numbered("blocks"))
+    shared = F.pmod(F.xxhash64("set", F.lit(SHARED)), F.col("blocks") * SHARED) == 0
+    members = members.withColumn("others", F.when(shared, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block")))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+
+    def links_of(members: DataFrame, low: Column, high: Column) -> DataFrame:
+        """Links within each group of blocks that meet."""
+        pairs = texts.join(members, "id").withColumn("other", F.explode("others"))
+        pairs = pairs.select("component", low.alias("low"), high.alias("high"), "text", "set", "reached", "block")
+        return stored(pairs.groupBy("component", "low", "high").applyInArrow(_compare(width, percent), "a binary, b binary"), "similar")
+
+    other = F.col("other")
+    links = links_of(members.withColumn("reached", F.col("set")).withColumn("block", F.lit(0)), other, other)
+    found = stored(components(links), "connected")
+    apart = stored(_unconnected(members, found), "apart")
+    if not apart.isEmpty():
+        found = components(links.unionByName(links_of(apart, F.least("block", other), F.greatest("block", other))))
+    classes = classes.join(found, F.col("set") == F.col("node"), "left").select("set", "id", F.coalesce("component", "set").alias("component"))
     smallest = classes.groupBy("component").agg(F.min("id").alias("component_id"))
     found = known.select("id", "n", "set").join(classes.join(smallest, "component").select("set", "component_id"), "set", "left")
     component = F.coalesce("component_id", "id")

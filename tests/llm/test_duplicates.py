@@ -48,7 +48,7 @@ def copies(seed, groups=25):
     return rows
 
 
-@pytest.mark.parametrize("width, block_rows", [(2, 1000), (5, 4)])
+@pytest.mark.parametrize("width, block_rows", [(2, 1000), (2, 3), (5, 4)])
 def test_near_duplicates_equal_all_pairs(documents, monkeypatch, width, block_rows):
     monkeypatch.setattr(minhash, "BLOCK_ROWS", block_rows)
     rows = copies(width) + [(2000, None), (2001, ""), (2002, " \n"), (2003, "one"), (2004, "ONE"), (2005, "Éa b"), (2006, "éa b"), (2007, "two words"), (2008, "two\twords ")]
@@ -61,6 +61,16 @@ def test_near_duplicates_equal_all_pairs(documents, monkeypatch, width, block_ro
     assert len(found) == len(rows)
 
 
+def test_a_large_family_takes_one_pass(documents, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_ROWS", 50)
+    unconnected, apart = minhash._unconnected, []
+    monkeypatch.setattr(minhash, "_unconnected", lambda *of: apart.append(unconnected(*of)) or apart[-1])
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join([*words[:i % 200], f"x{i}", *words[i % 200 + 1 :]])) for i in range(600)]  # each one word from the first text
+    assert {r.component_id for r in minhash.near_duplicates(documents(*rows)).collect()} == {0}
+    assert apart[0].isEmpty()
+
+
 def test_near_duplicates_of_odd_tables(spark, documents):
     rows = minhash.near_duplicates(documents((None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (4, "x"), (None, "y z"))).collect()
     assert sorted((r.doc_id or -1, r.component_id or -1, r.kept) for r in rows) == [(-1, -1, True), (-1, 3, False), (3, 3, True), (3, 3, True), (4, 4, True)]
