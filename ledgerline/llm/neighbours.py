@@ -92,13 +92,24 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def _nearest(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``count`` nearest rows to each query but itself: query numbers, row numbers and cosines."""
+    """The ``count`` nearest rows to each query but itself: query numbers, row numbers and cosines.
+
+    Of rows with the same id only the nearest counts.
+    """
     order = np.argsort(ids, kind="stable")
     rows, ids = rows[order], ids[order]
+    first = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))
+    size = np.diff(first, append=len(ids))
+    repeated = [slice(at, at + n) for at, n in zip(first[size > 1], size[size > 1], strict=True)]
     found = []
     for start in range(0, len(queries), 256):
         scores = np.round(queries[start : start + 256] @ rows.T, SAME_SCORE_DIGITS)
         scores[query_ids[start : start + 256, None] == ids] = -np.inf
+        for same in repeated:
+            nearest = scores[:, same].argmax(1)[:, None]
+            score = np.take_along_axis(scores[:, same], nearest, 1)
+            scores[:, same] = -np.inf
+            np.put_along_axis(scores[:, same], nearest, score, 1)
         best = np.argsort(-scores, axis=1, kind="stable")[:, :count] if len(ids) <= 4 * count else _top(scores, count)
         number = np.repeat(np.arange(len(best)), best.shape[1])
         best = best.ravel()
@@ -176,7 +187,8 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` (from 1), the neighbour's id under its own
     name and ``score``, in double precision; of equal scores the smaller id
     comes first.  Vectors that aren't usable (see :func:`usable`), and rows
-    without an id, take no part.  Ids are whole numbers and vectors equally long.
+    without an id, take no part.  Rows that repeat an id count as one, as near
+    as the nearest of them.  Ids are whole numbers and vectors equally long.
     """
     rows = vectors.where(usable(F.col(vector_column)) & F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), F.coalesce(queries, F.lit(False)).alias("asked")
@@ -217,5 +229,6 @@ def nearest_neighbours(
     keys = ["leaf", "row_block", "query_block"]
     pairs = dealt(asked, "query_block", "row_block").groupBy(*keys).cogroup(dealt(placed, "row_block", "query_block").groupBy(*keys))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    found = pairs.applyInArrow(compare, "query_id long, id long, score double").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours)
+    found = pairs.applyInArrow(compare, "query_id long, id long, score double").groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours)
     return found.select("query_id", "rank", F.col("id").alias(id_column), "score")

@@ -43,3 +43,9 @@ def test_unusable_vectors_take_no_part(spark):
     found = search(spark, rows)
     assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(0, 1, 1), (0, 2, 5), (0, 3, 4)]
     assert search(spark, [(0, [1, 2])]) == search(spark, [(0, None)]) == []
+
+
+def test_rows_that_repeat_an_id_count_as_one(spark):
+    rows = [(0, [1, 0]), (0, [1, 0]), (1, [1, 1]), (1, [1, 1]), (1, [0, 1]), (2, [-1, 0]), (2, [0, -1]), (3, [-1, -1])]
+    found = search(spark, rows, neighbours=3)
+    assert [(r.rank, r.vec_id, round(r.score, 3)) for r in found] == [(1, 1, 0.707), (2, 2, 0.0), (3, 3, -0.707)]
