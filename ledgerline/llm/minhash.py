@@ -210,7 +210,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     blocks = families.groupBy("component").agg(_block_count(F.lit(True)).alias("blocks"))
     members = families.join(blocks, "component").withColumn("block", _numbered("blocks"))
     shared = F.pmod(F.xxhash64("set", F.lit(SHARED)), F.col("blocks") * SHARED) == 0
-    members = members.withColumn("others", F.when(shared, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block")))
+    members = stored(members.withColumn("others", F.when(shared, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))), "members")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def links_of(members: DataFrame, low: Column, high: Column) -> DataFrame:
