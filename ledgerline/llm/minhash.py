@@ -2,8 +2,9 @@
 
 Documents with equal shingle sets count as one.  Band keys of their minima find
 candidates; the low bits of the minima, packed into bit planes, estimate how
-similar a candidate is to its bucket's first document.  What is similar forms a
-family, however long the chain.  Sets of a family are compared exactly, in
+similar a candidate is to its bucket's first document; those that don't resemble
+it are compared with the rest of the bucket.  What is similar forms a family,
+however long the chain.  Sets of a family are compared exactly, in
 blocks of bounded size.  Some sets are in every block of their family, so that
 most copies of a much-copied text are connected after one pass; only sets that
 aren't are compared with the other blocks, so that no link is missed.
@@ -32,6 +33,10 @@ BAND_ROWS = 4
 LOW_BITS = 4
 #: Estimated similarity to the first document of a bucket from which a document belongs to its family.
 FAMILY = 0.5
+#: Estimated similarity to the first document from which all near-duplicates of a document belong to that family, too.
+NEAR = 0.9
+#: Sets of a bucket that are compared with all others of it in one task.
+BUCKET_ROWS = 10_000
 #: Documents and shingles in a block of a large family.
 BLOCK_ROWS, BLOCK_SHINGLES = 1000, 1 << 20
 #: One in so many sets of a block is in all other blocks of the family, too.
@@ -102,16 +107,37 @@ def estimated_similarity(planes: Column, other: Column) -> Column:
     return 1 - differing / (MINIMA * (1 - 0.5**LOW_BITS))
 
 
-def _families(sets: DataFrame) -> DataFrame:
+def _families(sets: DataFrame, percent: int = 80) -> DataFrame:
     """``node`` and ``component`` for sets that resemble another one."""
-    bands = sets.select("set", F.posexplode("bands").alias("band", "key"))
+    bands = sets.select("set", F.posexplode("bands").alias("band", "key")).select("set", "band", F.xxhash64("band", "key").alias("bucket"))
     # Another order of the sets in each band gives a large group many first sets.
     order = F.struct(F.xxhash64("set", "band"), F.col("set").alias("set"))
-    first = bands.groupBy("band", "key").agg(F.min(order).getField("set").alias("first"), F.count("*").alias("rows")).where("rows > 1")
-    pairs = bands.join(first, ["band", "key"]).where("set <> first").select("set", "first").distinct()
-    planes = sets.select("set", "planes")
-    pairs = pairs.join(planes, "set").join(planes.select(F.col("set").alias("first"), F.col("planes").alias("others")), "first")
-    return components(pairs.where(estimated_similarity(F.col("planes"), F.col("others")) >= FAMILY).select(F.col("set").alias("a"), F.col("first").alias("b")))
+    first = bands.groupBy("bucket").agg(F.min(order).getField("set").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    pairs = bands.join(first, "bucket").where("set <> first").groupBy("set", "first").agg(F.collect_list(F.struct("bucket", "rows")).alias("buckets"))
+    known = sets.select("set", "n", "planes")
+    pairs = pairs.join(known, "set").join(known.select(F.col("set").alias("first"), F.col("planes").alias("others")), "first")
+    pairs = stored(pairs.withColumn("similarity", estimated_similarity(F.col("planes"), F.col("others"))).drop("others"), "candidates")
+    links = pairs.where(F.col("similarity") >= FAMILY).select(F.col("set").alias("a"), F.col("first").alias("b"))
+    return components(links.unionByName(_links_past_first(pairs, percent)))
+
+
+def _links_past_first(pairs: DataFrame, percent: int) -> DataFrame:
+    """Links of sets that don't resemble the first set of their bucket to the others in it.
+
+    Sets that are very similar to the first one are left out: what is a near-duplicate of them resembles it, too.
+    """
+    # A bucket of two sets has nothing but its first one to compare with.
+    rest = pairs.where(F.col("similarity") < NEAR).withColumn("bucket", F.explode(F.filter("buckets", lambda x: x.rows > 2)))
+    rest = rest.select(F.col("bucket.bucket").alias("bucket"), "set", "n", "planes", (F.col("similarity") < FAMILY).alias("apart"))
+    counts = rest.groupBy("bucket").agg(F.count("*").alias("rows"), F.count_if("apart").alias("n_apart")).where("rows > 1 and n_apart > 0")
+    rest = stored(rest.join(counts.select("bucket", F.ceil(F.col("n_apart") / BUCKET_ROWS).alias("parts")), "bucket"), "rest")
+    part = F.pmod(F.xxhash64("set"), "parts")
+    apart = rest.where("apart").select("bucket", part.alias("part"), F.col("set").alias("a"), F.col("n").alias("size"), F.col("planes").alias("others"))
+    rest = rest.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    alike = 100 * F.least("n", "size") >= percent * F.greatest("n", "size")
+    similar = estimated_similarity(F.col("planes"), F.col("others")) >= FAMILY
+    met = apart.join(rest, ["bucket", "part"]).where((~F.col("apart") | (F.col("a") < F.col("set"))) & alike & similar)
+    return met.select("a", F.col("set").alias("b"))
 
 
 def linked(hashes: np.ndarray, offsets: np.ndarray, block: np.ndarray, group: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -205,7 +231,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     known = stored(signatures(docs, id_column, text_column, width), "signatures")
     classes = stored(known.where("set is not null").groupBy("set").agg(F.min("id").alias("id"), F.max("n").alias("n")), "sets")
-    families = stored(_families(known.join(classes.select("set", "id"), ["set", "id"], "left_semi")), "families")
+    families = stored(_families(known.join(classes.select("set", "id"), ["set", "id"], "left_semi"), percent), "families")
     families = families.withColumnRenamed("node", "set").join(classes, "set")
     blocks = families.groupBy("component").agg(_block_count(F.lit(True)).alias("blocks"))
     members = families.join(blocks, "component").withColumn("block", _numbered("blocks"))

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ledgerline.llm import exact, minhash
@@ -71,6 +72,15 @@ def test_a_large_family_takes_one_pass(documents, monkeypatch):
     assert apart[0].isEmpty()
 
 
+def test_a_pair_is_found_behind_a_first_set_unlike_it(spark, monkeypatch):
+    planes = np.random.default_rng(1).integers(-(1 << 63), (1 << 63) - 1, (60, 8))
+    planes[1] = planes[0] ^ [15, *[0] * 7]  # the other sets resemble none, but all are in one bucket
+    sets = spark.createDataFrame([(bytes([i]), 100, row.tolist(), [7]) for i, row in enumerate(planes)], "set binary, n long, planes array<long>, bands array<long>")
+    assert {bytes(r.node): bytes(r.component) for r in minhash._families(sets).collect()} == {b"\0": b"\0", b"\1": b"\0"}
+    monkeypatch.setattr(minhash, "BUCKET_ROWS", 7)
+    assert {bytes(r.node) for r in minhash._families(sets).collect()} == {b"\0", b"\1"}
+
+
 def test_near_duplicates_of_odd_tables(spark, documents):
     rows = minhash.near_duplicates(documents((None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (4, "x"), (None, "y z"))).collect()
     assert sorted((r.doc_id or -1, r.component_id or -1, r.kept) for r in rows) == [(-1, -1, True), (-1, 3, False), (3, 3, True), (3, 3, True), (4, 4, True)]
