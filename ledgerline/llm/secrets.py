@@ -59,7 +59,8 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, id_column:
 
     A credential's hash is counted over the whole corpus by distinct owners and
     repositories.  One that at least ``copied_from`` owners have is an example
-    from documentation; one that a single owner has looks live.
+    from documentation; one that fewer have looks live, as a text with a secret may
+    have been copied.
 
     Returns the id under its own name, ``found`` (see :func:`secret_spans`),
     ``n_live``, ``n_examples`` and ``most_repositories`` (of any of its
@@ -73,7 +74,7 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, id_column:
     by_owner = held.groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
     spread = by_owner.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     counts = values.join(spread, "hash").groupBy("row").agg(
-        F.count_if(F.col("owners") == 1).alias("n_live"), F.count_if(F.col("owners") >= copied_from).alias("n_examples"), F.max("repositories").alias("most_repositories")
+        F.count_if(F.col("owners") < copied_from).alias("n_live"), F.count_if(F.col("owners") >= copied_from).alias("n_examples"), F.max("repositories").alias("most_repositories")
     )
     result = scanned.join(counts, "row", "left").na.fill(0, ["n_live", "n_examples", "most_repositories"])
     return result.select(F.col("id").alias(id_column), "found", "n_live", "n_examples", "most_repositories")
