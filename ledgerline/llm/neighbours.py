@@ -175,13 +175,25 @@ def calibrated_visits(rows: DataFrame, tree: Tree, neighbours: int, recall: floa
     return int(needed[int(np.ceil(recall * len(needed))) - 1]) if len(needed) else 1
 
 
+def _visited(tree: Tree, query: np.ndarray, visits: int, held: dict[int, int], neighbours: int) -> list[int]:
+    """The first ``visits`` leaves for a query, and more until they hold ``neighbours`` ids besides its own."""
+    leaves, ids = [], 0
+    for leaf in tree.visits(query):
+        if len(leaves) >= visits and ids > neighbours:
+            break
+        leaves.append(leaf)
+        ids += held.get(leaf, 0)
+    return leaves
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: Column, neighbours: int = 5, recall: float = 0.97, id_column: str = "vec_id", vector_column: str = "embedding"
 ) -> DataFrame:
     """The nearest rows by cosine to each row for which ``queries`` holds, itself left out.
 
     All rows are indexed.  A search visits as many leaves of the tree as are
-    needed for ``recall`` on calibration queries.  Leaves with many rows or
+    needed for ``recall`` on calibration queries, and more while these hold too
+    few rows.  Leaves with many rows or
     many searches are compared in blocks.
 
     Returns ``query_id``, ``rank`` (from 1), the neighbour's id under its own
@@ -204,10 +216,12 @@ def nearest_neighbours(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = _unit(_matrix(batch.column("vector"))) if batch.num_rows else []
-            leaves = [[leaf for leaf, _ in zip(tree.visits(query), range(visits), strict=False)] for query in units]
+            leaves = [_visited(tree, query, visits, held, neighbours) for query in units]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("vector"), pa.array(leaves, pa.list_(pa.int64()))], names=["id", "vector", "leaves"])
 
     placed = rows.select("id", "vector").mapInArrow(place, "id long, vector array<double>, leaf long")
+    # An id in several leaves counts in one of them only, so that no search ends with too few.
+    held = dict(placed.groupBy("id").agg(F.min("leaf").alias("leaf")).groupBy("leaf").count().toArrow().to_pandas().itertuples(index=False, name=None))
     asked = rows.where("asked").select("id", "vector").mapInArrow(search, "id long, vector array<double>, leaves array<long>")
     asked = asked.select("id", "vector", F.explode("leaves").alias("leaf"))
     blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("row_blocks"))

@@ -38,6 +38,12 @@ def test_recall_and_scores(spark, monkeypatch, block_rows):
     assert [r.vec_id for r in found if r.query_id == 1500] == [1000, 1001, 1002, 1003, 1004]
 
 
+def test_a_search_goes_on_until_it_has_enough_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "calibrated_visits", lambda *_: 1)
+    found = search(spark, enumerate(np.random.default_rng(2).normal(size=(3000, 16))))
+    assert [(r.query_id, r.rank) for r in found] == [(query, rank) for query in range(0, 3000, 50) for rank in range(1, 6)]
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [1, 0]), (1, [1, 1]), (50, [0, 0]), (100, None), (150, [1, None]), (2, [float("nan"), 1]), (3, [float("inf"), 1]), (4, [-1, 0]), (None, [1, 0]), (5, [1e-30, 1e-30])]
     found = search(spark, rows)
