@@ -5,14 +5,16 @@ Tokenizers come from the folder that the environment variable ``TOKENIZER_DIR``
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import exact, minhash, mixing, neighbours, quality, secrets, sharding, tokens
+from ledgerline.llm import codes, contamination, exact, minhash, mixing, neighbours, quality, secrets, sharding, tokens, whitening
+from ledgerline.llm.vectors import finite
 from ledgerline.session import new_work_dir
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, stored
 
 SHARDS = 16
 
@@ -66,9 +68,12 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     found = secrets.find_secrets(read_table(spark, data_dir, "documents"), F.col("source"), F.concat_ws("/", "source", "lang"))
     base = F.filter("found", lambda x: x.kind < 3)
-    count = [F.size(F.filter("found", lambda x, k=k: x.kind == k)).cast("long").alias(f"n_{secrets.KINDS[k][0]}") for k in range(3)]
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("found", lambda x: x.kind == kind)).cast("long").alias(f"n_{secrets.KINDS[kind][0]}")
+
     spans = [F.sha2(secrets.written(base), 256).alias("base_sha256"), secrets.written(F.col("found")).alias("spans")]
-    return found.select("doc_id", *count, *spans, "n_live", "n_examples", "most_repositories")
+    return found.select("doc_id", *map(count, range(3)), *spans, "n_live", "n_examples", "most_repositories")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +102,44 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times the corpus with weighted sources."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     return mixing.mix(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in up to 32 uncorrelated directions of variance 1, with each direction's part of the variance.
+
+    ``deviation`` is exact, and null where it exceeds 64 bits.
+    """
+    rows = read_table(spark, data_dir, "embeddings").where(finite(F.col("embedding")))
+    rows = stored(rows.select("vec_id", whitening.fixed_point(F.col("embedding"), 64, 1_000_000).alias("x")), "fixed-point")
+    found = whitening.fit(rows.select("x"))
+    if found is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    n, sums = F.lit(found.rows).cast("long"), F.array(*(F.lit(int(s)).cast("long") for s in found.sums))
+    distances = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, n), s))
+    deviation = F.aggregate(distances, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.array(*map(F.lit, (found.variances / found.total_variance).tolist()))
+    error = F.lit(whitening.identity_error(rows.select("x"), found))
+    rows = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(whitening.whitened(F.col("x"), found)).alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"), error.alias("identity_error"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as eight short codes, with the error that this makes, also summed by label."""
+    rows = read_table(spark, data_dir, "embeddings").where(finite(F.col("embedding")))
+    books = codes.fit(rows.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector")))
+    rows = rows.select("vec_id", "label", codes.encoded(F.col("embedding"), books).alias("found"))
+    rows = stored(rows.select("vec_id", "label", F.lower(F.hex("found.code")).alias("code"), "found.error"), "codes")
+    by_label = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    rows = rows.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+    return rows.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items, and in which items."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    found = contamination.contaminated_words(docs, items)
+    hit = F.aggregate("runs", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
+    digest = F.sha2(F.array_join("items", ","), 256)
+    found = found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"))
+    return found.withColumn("contaminated", F.col("n_hit") > 0)
