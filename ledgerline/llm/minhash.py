@@ -35,7 +35,7 @@ LOW_BITS = 4
 FAMILY = 0.5
 #: Estimated similarity to the first document from which all near-duplicates of a document belong to that family, too.
 NEAR = 0.9
-#: Sets of a bucket that are compared with all others of it in one task.
+#: Sets of a bucket that are compared with each other in one task.
 BUCKET_ROWS = 10_000
 #: Documents and shingles in a block of a large family.
 BLOCK_ROWS, BLOCK_SHINGLES = 1000, 1 << 20
@@ -104,6 +104,11 @@ def estimated_similarity(planes: Column, other: Column) -> Column:
         for plane in planes_of_half[1:]:
             either = either.bitwiseOR(plane)
         differing = differing + F.bit_count(either)
+    return _similarity(differing)
+
+
+def _similarity(differing: Column | np.ndarray) -> Column | np.ndarray:
+    """Similarity by the number of minima with differing low bits."""
     return 1 - differing / (MINIMA * (1 - 0.5**LOW_BITS))
 
 
@@ -122,7 +127,7 @@ def _families(sets: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def _links_past_first(pairs: DataFrame, percent: int) -> DataFrame:
-    """Links of sets that don't resemble the first set of their bucket to the others in it.
+    """Links that connect sets unlike the first one of their bucket to the sets in it that they resemble.
 
     Sets that are very similar to the first one are left out: what is a near-duplicate of them resembles it, too.
     """
@@ -130,14 +135,31 @@ def _links_past_first(pairs: DataFrame, percent: int) -> DataFrame:
     rest = pairs.where(F.col("similarity") < NEAR).withColumn("bucket", F.explode(F.filter("buckets", lambda x: x.rows > 2)))
     rest = rest.select(F.col("bucket.bucket").alias("bucket"), "set", "n", "planes", (F.col("similarity") < FAMILY).alias("apart"))
     counts = rest.groupBy("bucket").agg(F.count("*").alias("rows"), F.count_if("apart").alias("n_apart")).where("rows > 1 and n_apart > 0")
-    rest = stored(rest.join(counts.select("bucket", F.ceil(F.col("n_apart") / BUCKET_ROWS).alias("parts")), "bucket"), "rest")
-    part = F.pmod(F.xxhash64("set"), "parts")
-    apart = rest.where("apart").select("bucket", part.alias("part"), F.col("set").alias("a"), F.col("n").alias("size"), F.col("planes").alias("others"))
-    rest = rest.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    alike = 100 * F.least("n", "size") >= percent * F.greatest("n", "size")
-    similar = estimated_similarity(F.col("planes"), F.col("others")) >= FAMILY
-    met = apart.join(rest, ["bucket", "part"]).where((~F.col("apart") | (F.col("a") < F.col("set"))) & alike & similar)
-    return met.select("a", F.col("set").alias("b"))
+    rest = rest.join(counts.select("bucket", F.ceil(F.col("rows") / BUCKET_ROWS).alias("blocks")), "bucket")
+    block, other = F.pmod(F.xxhash64("set"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    rest = rest.withColumn("block", block).withColumn("other", other)
+    rest = rest.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set", "n", "planes", "apart")
+    return rest.groupBy("bucket", "low", "high").applyInArrow(_connect(percent), "a binary, b binary")
+
+
+def _connect(percent: int) -> Callable[[pa.Table], pa.Table]:
+    def connect(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("set")
+        sizes, apart = rows["n"].to_numpy(), rows["apart"].to_numpy()
+        planes = rows["planes"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(sizes), LOW_BITS, -1)
+        # Sets that resemble the bucket's first one are connected already.
+        group, links = np.where(apart, np.arange(1, len(sizes) + 1), 0), []
+        for row in np.flatnonzero(apart):
+            others = np.flatnonzero((group != group[row]) & (100 * np.minimum(sizes, sizes[row]) >= percent * np.maximum(sizes, sizes[row])))
+            differing = np.bitwise_count(np.bitwise_or.reduce(planes[others] ^ planes[row], axis=1)).sum(1)
+            others = others[_similarity(differing) >= FAMILY]
+            groups, first = np.unique(group[others], return_index=True)
+            links += [(row, other) for other in others[first]]
+            group[np.isin(group, groups)] = group[row]
+        links = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({name: rows["set"].take(pa.array(side)) for name, side in zip("ab", links.T, strict=True)})
+
+    return connect
 
 
 def linked(hashes: np.ndarray, offsets: np.ndarray, block: np.ndarray, group: np.ndarray, percent: int) -> list[tuple[int, int]]:

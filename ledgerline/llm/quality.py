@@ -86,9 +86,11 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, offsets = features(strings(batch.column("text")))
-            lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(found))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), lists], names=["id", "label", "slots"])
+            column = strings(batch.column("text"))
+            for part in bounded(column):
+                found, offsets = features(column[part])
+                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(found))
+                yield pa.RecordBatch.from_arrays([batch.column("id")[part], batch.column("label")[part], lists], names=["id", "label", "slots"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)

@@ -62,7 +62,7 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return codes, offsets, distinct
 
 
-def bounded(texts: pa.Array, most_bytes: int = 16 << 20) -> Iterator[slice]:
+def bounded(texts: pa.Array, most_bytes: int = 2 << 20) -> Iterator[slice]:
     """Consecutive slices of texts that take at most ``most_bytes`` together, or hold one text where that is longer."""
     ends = offsets_of(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0

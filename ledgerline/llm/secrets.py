@@ -16,15 +16,18 @@ HEX = r"[0-9a-f]{16,}"
 ISSUED = r"(?:gh[pousr]_|xox[abprs]-|sk_live_|glpat-)[A-Za-z0-9_-]{16,}|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
 KINDS = (("assign", ASSIGN), ("access", ACCESS), ("hex", HEX), ("issued", ISSUED))
 SHORTEST_VALUE = 12
+#: Matches gathered in one list before lists are joined.
+SHORT_LIST = 256
 
 
 def _spans(text: Column, kind: int, pattern: str) -> Column:
     """The leftmost matches of a pattern, none overlapping: structs of start, kind, end and the matched text.
 
-    Positions are code points.  The text is cut at the matches, and the lengths of the parts are added up.
+    Positions are code points.  The text is cut at the matches, and the lengths of the parts are added up.  Adding
+    to a list copies it, so matches are gathered in short lists first.
     """
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,match:string>>")
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int,match:string>>").alias("spans"))
 
     def add(state: Column, part: Column) -> Column:
         start = state.at + F.length(part.gap)
@@ -32,8 +35,17 @@ def _spans(text: Column, kind: int, pattern: str) -> Column:
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part.match.alias("match"))
         return F.struct(F.coalesce(end, start).alias("at"), F.when(part.match.isNull(), state.spans).otherwise(F.concat(state.spans, F.array(span))).alias("spans"))
 
-    found = F.aggregate(parts, empty, add, lambda state: state.spans)
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int,match:string>>"))
+    def add_list(state: Column, some: Column) -> Column:
+        empty = F.struct(state.at.alias("at"), none.alias("spans"))
+        return F.aggregate(some, empty, add, lambda own: F.struct(own.at.alias("at"), F.concat(state.lists, F.array(own.spans)).alias("lists")))
+
+    def found(parts: Column) -> Column:
+        lists = F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(SHORT_LIST)), lambda at: F.slice(parts, at, SHORT_LIST))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,kind:int,end:int,match:string>>>").alias("lists"))
+        return F.flatten(F.aggregate(lists, start, add_list, lambda state: state.lists))
+
+    # As an element of an array, the parts are worked out once, not for each list.
+    return F.when(text.rlike(pattern), F.flatten(F.transform(F.array(parts), found))).otherwise(none)
 
 
 def _value(match: Column, kind: Column) -> Column:
