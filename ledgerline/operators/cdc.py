@@ -144,11 +144,11 @@ def removed_keys(changes: DataFrame, language_rule: bool = True, raw: DataFrame
     )
 
 
-def with_ends(rows: DataFrame) -> DataFrame:
-    """Changes with a key, each with the sequence of the key's next change as ``__END_AT``."""
+def with_ends(rows: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
+    """Changes with a key, each with the sequence of the next change with the same ``keys`` as ``__END_AT``."""
     order = F.struct(*[F.col(c) for c in SEQUENCE])
-    rows = ordering.in_slices(rows, [KEY], order)
-    return ordering.with_neighbour(rows, [KEY], order, sequence_struct(), "__END_AT", "next")
+    rows = ordering.in_slices(rows, keys, order)
+    return ordering.with_neighbour(rows, keys, order, sequence_struct(), "__END_AT", "next")
 
 
 def history(changes: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import new_work_dir
+from ledgerline.sources import fs
 from ledgerline.sources.tables import stored
 
 SLICE = "_slice"
@@ -25,9 +27,15 @@ def in_slices(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """``df`` with the slice of each row, stored so that every later read finds the same borders.
 
     Borders come from a sample of the rows.  There are as many slices as the
-    session has shuffle partitions, fewer for small inputs.
+    session has shuffle partitions, fewer for small inputs.  The rows are
+    worked out once, before the sample is taken.
     """
-    return stored(df.repartitionByRange(*[F.col(k) for k in keys], order).withColumn(SLICE, F.spark_partition_id()), "slices")
+    path = new_work_dir(df.sparkSession, "rows")
+    df.write.parquet(path)
+    rows = df.sparkSession.read.schema(df.schema).parquet(path).repartitionByRange(*[F.col(k) for k in keys], order)
+    sliced = stored(rows.withColumn(SLICE, F.spark_partition_id()), "slices")
+    fs.remove(df.sparkSession, path)
+    return sliced
 
 
 def with_neighbour(sliced: DataFrame, keys: Sequence[str], order: Column, value: Column, name: str, direction: str = "next") -> DataFrame:

@@ -1,7 +1,8 @@
 """Small file-system helpers over the Hadoop FileSystem of the session.
 
 They work on any path the cluster can read (local, HDFS, object stores) and
-only touch metadata: existence checks, listings and empty marker folders.
+only touch metadata: existence checks, listings, empty marker folders and the
+removal of a job's own intermediate folders.
 """
 
 from __future__ import annotations
@@ -39,5 +40,11 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself in this run."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def has_success_marker(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")

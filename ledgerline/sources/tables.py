@@ -6,6 +6,10 @@ in ``<folder>/<name>.parquet``; jobs take that folder as an argument.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -26,9 +30,27 @@ def typed_empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Removes, at its end, the tables that :func:`stored` has written within it; nothing may read them later."""
+    own: list[str] = []
+    outer = _scratch.set(own)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for path in own:
+            fs.remove(spark, path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The same rows, written to the shared checkpoint folder and read from there."""
     path = new_work_dir(df.sparkSession, name)
+    if (own := _scratch.get()) is not None:
+        own.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -1,80 +1,128 @@
 """A stored table that a stream updates in place, by buckets of its key.
 
-Rows lie in ``bucket=<n>/slot=<0 or 1>``, n being a hash of the key.  An update
-writes the buckets that it touches into their other slot and then records, in
-one small table, which slot of each bucket counts.  A stop before that leaves
-the old rows in force; a repeated update finds itself recorded and does nothing.
-Storage stays within two versions of the table, and no update reads or lists
-more than the buckets' current slots.  A reader keeps seeing the rows it started
-with until its buckets have been updated twice.
+Rows lie in cells: a bucket, which is a hash of the key, and a part of it, such
+as a range of time.  Each cell has two slots.  An update writes the cells that
+it touches into their other slot and then records, in one small table, which
+slot of each cell counts.  A stop before that leaves the old rows in force; a
+repeated update finds itself recorded and does nothing.  Storage stays within
+two versions of the table.  A reader keeps seeing the rows it started with until
+its cells have been updated twice.
+
+A table whose cells have grown too large is written once more with more buckets,
+before the next update.  All such tables together have had a third of its rows
+at most; their files stay.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.sources import fs
 from ledgerline.sources.tables import typed_empty
 
-# Buckets of a new table.  An update rewrites whole buckets, so large tables need more.
-BUCKETS = 64
-_RECORD = "batch bigint, slots array<int>"
+#: Buckets of a new table, and how many times more it gets when it has grown.
+BUCKETS, GROWTH = 8, 4
+#: Mean rows of a cell from which a table gets more buckets.
+CELL_ROWS = 1_000_000
+
+Cell = tuple[int, int]
+_RECORD = "number bigint, batch bigint, buckets int, rows bigint, cells array<struct<bucket:int,part:int,slot:int>>"
+
+
+@dataclass(frozen=True)
+class Record:
+    """What is in force: the last update, the number of buckets, the most rows there can be, and the slot of each cell."""
+
+    number: int = -1
+    batch: int = -1
+    buckets: int = BUCKETS
+    rows: int = 0
+    cells: dict[Cell, int] = field(default_factory=dict)
 
 
 class BucketedTable:
-    """A table of ``schema`` in ``root``, in buckets of column ``key``."""
+    """A table of ``schema`` in ``root``, in at least ``buckets`` buckets of column ``key``, each in parts by ``part``, a whole number."""
 
-    def __init__(self, root: str, key: str, schema: T.StructType, buckets: int = BUCKETS):
+    def __init__(self, root: str, key: str, schema: T.StructType, buckets: int = BUCKETS, part: Column | None = None, cell_rows: int = CELL_ROWS):
         self.root = root.rstrip("/")
         self.key = key
         self.schema = schema
         self.buckets = buckets
+        self.part = F.lit(0) if part is None else part
+        self.cell_rows = cell_rows
 
-    def _record(self, spark: SparkSession) -> tuple[int, list[int]]:
-        """The last update and the slot of every bucket, -1 for one never written."""
-        found = [(-1, [-1] * self.buckets)]
+    def record(self, spark: SparkSession) -> Record:
+        found = [Record(buckets=self.buckets)]
         for turn in (0, 1):
             path = f"{self.root}/updates/turn={turn}"
             if fs.has_success_marker(spark, path):
-                found += [(r["batch"], list(r["slots"])) for r in spark.read.schema(_RECORD).parquet(path).collect()]
-        return max(found)
+                for r in spark.read.schema(_RECORD).parquet(path).collect():
+                    found.append(Record(r.number, r.batch, r.buckets, r.rows, {(c.bucket, c.part): c.slot for c in r.cells}))
+        return max(found, key=lambda r: r.number)
 
-    def _read(self, spark: SparkSession, slots: list[int], wanted: set[int]) -> DataFrame:
-        paths = [f"{self.root}/rows/bucket={b}/slot={slots[b]}" for b in sorted(wanted) if slots[b] >= 0]
+    def _put(self, spark: SparkSession, record: Record) -> Record:
+        cells = [(*cell, slot) for cell, slot in sorted(record.cells.items())]
+        row = spark.createDataFrame([(record.number, record.batch, record.buckets, record.rows, cells)], _RECORD)
+        row.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/updates/turn={record.number % 2}")
+        return record
+
+    def _folder(self, buckets: int) -> str:
+        return f"{self.root}/rows/buckets={buckets}"
+
+    def _cell(self, buckets: int) -> list[Column]:
+        return [F.pmod(F.hash(self.key), F.lit(buckets)).alias("bucket"), self.part.cast("int").alias("part")]
+
+    def _read(self, spark: SparkSession, record: Record, wanted: Iterable[Cell]) -> DataFrame:
+        paths = [f"{self._folder(record.buckets)}/bucket={b}/part={p}/slot={record.cells[b, p]}" for b, p in sorted(wanted) if (b, p) in record.cells]
         return spark.read.schema(self.schema).parquet(*paths) if paths else typed_empty(spark, self.schema)
 
+    def _write(self, rows: DataFrame, buckets: int, cells: dict[Cell, int]) -> None:
+        """Write whole cells into the given slots."""
+        slots = rows.sparkSession.createDataFrame([(*cell, slot) for cell, slot in cells.items()], "bucket int, part int, slot int")
+        placed = rows.select(*self.schema.names, *self._cell(buckets)).join(slots, ["bucket", "part"])
+        writer = placed.hint("rebalance", "bucket", "part").write.partitionBy("bucket", "part", "slot")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._folder(buckets))
+
+    def _grown(self, spark: SparkSession, record: Record) -> Record:
+        """The record, after the table was written with more buckets if it needs them."""
+        if not record.cells:
+            return replace(record, buckets=max(record.buckets, self.buckets))
+        rows, buckets = self._read(spark, record, record.cells), max(record.buckets, self.buckets)
+        if record.rows > self.cell_rows * len(record.cells):
+            record = replace(record, rows=rows.count())
+            if record.rows > self.cell_rows * len(record.cells):
+                buckets = max(buckets, GROWTH * record.buckets)
+        if buckets == record.buckets:
+            return record
+        cells = {tuple(r): 0 for r in rows.select(*self._cell(buckets)).distinct().collect()}
+        self._write(rows, buckets, cells)
+        return self._put(spark, Record(record.number + 1, record.batch, buckets, record.rows, cells))
+
     def rows(self, spark: SparkSession) -> DataFrame:
-        _, slots = self._record(spark)
-        return self._read(spark, slots, set(range(len(slots))))
+        record = self.record(spark)
+        return self._read(spark, record, record.cells)
 
-    def update(self, new: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> list[int]:
-        """Store ``merge(stored and new rows)`` for the buckets that ``new`` touches; returns these buckets.
+    def update(self, new: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> list[Cell]:
+        """Store ``merge(stored and new rows)`` for the cells that ``new`` touches; returns these cells.
 
-        ``merge`` must keep at least one row of every key.
+        ``merge`` must leave rows in their cells, and at least one in each.
         """
         spark = new.sparkSession
-        done, slots = self._record(spark)
-        if done >= batch_id:
+        record = self.record(spark)
+        if record.batch >= batch_id:
             return []
-        bucket = F.pmod(F.hash(self.key), F.lit(len(slots)))
+        record = self._grown(spark, record)
         new = new.select(*self.schema.names).persist()
-        touched = {r[0] for r in new.select(bucket).distinct().collect()}
-        if touched:
-            merged = merge(self._read(spark, slots, touched).unionByName(new)).select(*self.schema.names)
-            slots = [1 - max(s, 0) if b in touched else s for b, s in enumerate(slots)]
-            placed = merged.withColumn("bucket", bucket).withColumn("slot", F.get(F.lit(slots), F.col("bucket")))
-            (
-                placed.hint("rebalance", "bucket")
-                .write.partitionBy("bucket", "slot")
-                .option("partitionOverwriteMode", "dynamic")
-                .mode("overwrite")
-                .parquet(f"{self.root}/rows")
-            )
+        counts = {(r["bucket"], r["part"]): r["count"] for r in new.groupBy(*self._cell(record.buckets)).count().collect()}
+        slots = {cell: 1 - record.cells.get(cell, 1) for cell in counts}
+        if counts:
+            merged = merge(self._read(spark, record, counts).unionByName(new)).select(*self.schema.names)
+            self._write(merged, record.buckets, slots)
         new.unpersist()
-        record = spark.createDataFrame([(batch_id, slots)], _RECORD).coalesce(1)
-        record.write.mode("overwrite").parquet(f"{self.root}/updates/turn={batch_id % 2}")
-        return sorted(touched)
+        self._put(spark, Record(record.number + 1, batch_id, record.buckets, record.rows + sum(counts.values()), record.cells | slots))
+        return sorted(counts)

@@ -11,8 +11,10 @@ change loses to the stored row, a tombstone keeps a deleted key away when the
 retracted insert arrives later, and a truncate hides only what sorts at or
 before it.
 
-History (SCD type 2): the table holds every change of a key with the start of the key's
-next one; the deletes among them close versions and are left out when reading.
+History (SCD type 2): the table holds every change of a key, in ranges of message time, with
+the start of the key's next one in the same range.  A recent change so leaves older ranges as
+they are; a late one splits an interval in its own.  Where a key's range ends, its next one is
+looked up when reading.  The deletes among the changes close versions and are left out then.
 """
 
 from __future__ import annotations
@@ -23,9 +25,12 @@ from pyspark.sql import types as T
 
 from ledgerline.operators import cdc
 from ledgerline.schemas import CHANGE_SCHEMA, DELETE, HISTORY_COLUMNS, PROFILE_COLUMNS, PROFILE_SCHEMA, SEQUENCE_TYPE, TRUNCATE
-from ledgerline.streaming.buckets import BUCKETS, BucketedTable
+from ledgerline.sources.tables import scratch
+from ledgerline.streaming.buckets import BUCKETS, BucketedTable, Cell
 from ledgerline.streaming.flows import for_each_batch, run_available
 
+# Days of message time whose changes a history table keeps together.
+RANGE_DAYS = 28
 STATE_SCHEMA = T.StructType([*PROFILE_SCHEMA.fields, *[CHANGE_SCHEMA[c] for c in [*cdc.SEQUENCE, "_change_type"]]])
 
 
@@ -37,8 +42,8 @@ class CurrentStateStream:
         self.language_rule = language_rule
         self.state = BucketedTable(f"{self.root}/state", cdc.KEY, STATE_SCHEMA, buckets)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> list[int]:
-        """Merge a batch of change rows; returns the buckets it rewrote."""
+    def merge(self, batch: DataFrame, batch_id: int) -> list[Cell]:
+        """Merge a batch of change rows; returns the cells it rewrote."""
         rows = cdc.observed(cdc.profile_changes(batch), "current_state_batch")
         keyed = F.col("_change_type").isin(cdc.UPSERTS + [DELETE]) & F.col(cdc.KEY).isNotNull()
         if self.language_rule:
@@ -63,21 +68,33 @@ class CurrentStateStream:
 class HistoryStream:
     """The history table kept up to date from a change stream."""
 
-    def __init__(self, root: str, buckets: int = BUCKETS):
+    def __init__(self, root: str, buckets: int = BUCKETS, range_days: int = RANGE_DAYS):
         self.root = root.rstrip("/")
+        self.range = F.floor(F.unix_seconds("timestamp") / (range_days * 86400)).cast("int")
         schema = T.StructType([*STATE_SCHEMA.fields, T.StructField("__END_AT", SEQUENCE_TYPE)])
-        self.state = BucketedTable(f"{self.root}/state", cdc.KEY, schema, buckets)
+        self.state = BucketedTable(f"{self.root}/state", cdc.KEY, schema, buckets, self.range)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> list[int]:
-        """Merge a batch of change rows; returns the buckets it rewrote."""
+    def merge(self, batch: DataFrame, batch_id: int) -> list[Cell]:
+        """Merge a batch of change rows; returns the cells it rewrote."""
         rows = cdc.observed(cdc.profile_changes(batch), "history_batch")
         rows = rows.where(F.col("_change_type").isin(cdc.UPSERTS + [DELETE]) & F.col(cdc.KEY).isNotNull())
         unclosed = rows.withColumn("__END_AT", F.lit(None).cast(SEQUENCE_TYPE))
-        return self.state.update(unclosed, batch_id, lambda all_: cdc.with_ends(all_.drop("__END_AT")))
+
+        def ends_in_range(rows: DataFrame) -> DataFrame:
+            return cdc.with_ends(rows.drop("__END_AT").withColumn("_range", self.range), [cdc.KEY, "_range"])
+
+        with scratch(batch.sparkSession):
+            return self.state.update(unclosed, batch_id, ends_in_range)
 
     def run(self, changes_stream: DataFrame, checkpoint: str | None = None) -> None:
         run_available(for_each_batch(changes_stream, checkpoint or f"{self.root}/checkpoint", self.merge))
 
     def table(self, spark: SparkSession) -> DataFrame:
-        versions = self.state.rows(spark).where(F.col("_change_type") != DELETE)
+        rows = self.state.rows(spark).withColumn("_range", self.range)
+        # The last change of a key in a range ends where its next range with changes begins.
+        starts = rows.groupBy(cdc.KEY, "_range").agg(F.min(cdc.sequence_struct()).alias("_start"))
+        following = F.lead("_start").over(Window.partitionBy(cdc.KEY).orderBy("_range")).alias("_next")
+        last = rows.where(F.col("__END_AT").isNull() & (F.col("_change_type") != DELETE))
+        last = last.join(starts.select(cdc.KEY, "_range", following), [cdc.KEY, "_range"]).withColumn("__END_AT", F.col("_next")).drop("_next")
+        versions = rows.where(F.col("__END_AT").isNotNull() & (F.col("_change_type") != DELETE)).unionByName(last)
         return versions.withColumn("__START_AT", cdc.sequence_struct()).select(*HISTORY_COLUMNS)

@@ -48,3 +48,10 @@ def test_earlier_max(rows, many_slices, versions):
     strict = Window.partitionBy("k").orderBy("ver").rangeBetween(Window.unboundedPreceding, -1)
     want = df.select("k", "t", "v", "ver", F.max("t").over(strict).alias("m"))
     assert same(ordering.with_earlier_max(df, ["k"], "ver", F.col("t"), "m").select("k", "t", "v", "ver", "m"), want)
+
+
+def test_rows_are_worked_out_once(spark, rows, many_slices):
+    counted = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda v: counted.add(1) or v, "long")
+    ordering.in_slices(rows.withColumn("v", seen("v")), ["k"], F.struct("t", "v"))
+    assert counted.value == rows.count()

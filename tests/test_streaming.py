@@ -97,6 +97,10 @@ def test_commit_counts_stream(spark, sf001, tmp_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def same(got, want):
+    return got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_a_batch_rewrites_only_its_keys_bucket(spark, tmp_dir):
     users = [f"u{n}" for n in range(40)]
     first = feed(spark, [change(u, n, 1, value=payload(u)) for n, u in enumerate(users)])
@@ -109,5 +113,51 @@ def test_a_batch_rewrites_only_its_keys_bucket(spark, tmp_dir):
         assert len(job.merge(first, 0)) == 8
         assert len(job.merge(late, 1)) == 1
         assert job.merge(late, 1) == []
-        got = job.table(spark)
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        assert same(job.table(spark), want)
+
+
+DAY = 86400
+
+
+def test_recent_changes_leave_older_ranges_of_the_history(spark, tmp_dir):
+    old = [change(f"r{n}", n * DAY, 1, value=payload("u", level=f"level {n}")) for n in (0, 1, 40, 41)]
+    recent = change("r80", 80 * DAY, 2, value=payload("u", level="new"))
+    late = change("r05", 0.5 * DAY, 3, value=payload("u", level="late"))
+    gone = change("r41", 41 * DAY, 4, kind="delete", value=payload("u", level="level 41"))
+    job, so_far, touched = HistoryStream(f"{tmp_dir}/history", range_days=10), [], []
+    for batch, rows in enumerate(([*old], [recent], [late], [gone])):
+        so_far += rows
+        touched.append([part for _, part in job.merge(feed(spark, rows), batch)])
+        assert same(job.table(spark), cdc.history(cdc.profile_changes(feed(spark, so_far))))
+    parts = [{p: n for n, p in enumerate(sorted({p for t in touched for p in t}))}[p] for t in touched[1:] for p in t]
+    assert len(touched[0]) == 2 and parts == [2, 0, 1]
+
+
+def test_a_table_continues_with_more_buckets(spark, tmp_dir):
+    rows = [change(f"r{n}", n, 1, value=payload(f"u{n}")) for n in range(60)]
+    more = [change("again", 70, 2, value=payload("u7", level="Basic")), change("new", 71, 2, value=payload("x"))]
+    for kind, of in ((CurrentStateStream, cdc.current_state), (HistoryStream, cdc.history)):
+        root = f"{tmp_dir}/{kind.__name__}"
+        kind(root, buckets=2).merge(feed(spark, rows), 0)
+        job = kind(root, buckets=16)
+        assert len(job.merge(feed(spark, more), 1)) <= 2
+        assert job.state.record(spark).buckets == 16 and len(job.state.record(spark).cells) > 8
+        assert same(job.table(spark), of(cdc.profile_changes(feed(spark, rows + more))))
+        job.state.cell_rows = 2  # the table has grown beyond its buckets
+        job.merge(feed(spark, [change("last", 80, 3, value=payload("y"))]), 2)
+        assert job.state.record(spark).buckets == 64 and job.table(spark).count() == of(cdc.profile_changes(feed(spark, rows + more))).count() + 1
+
+
+def test_storage_stays_level_over_many_batches(spark, tmp_dir):
+    from pathlib import Path
+
+    def files(folder):
+        return sum(1 for _ in Path(folder.removeprefix("file:")).rglob("*.parquet"))
+
+    job, sizes = HistoryStream(f"{tmp_dir}/history", buckets=2), []
+    others = files(spark.sparkContext.getCheckpointDir())
+    for n in range(10):
+        job.merge(feed(spark, [change(f"r{n}", n, n + 1, value=payload("u")), change(f"s{n}", n, n + 1, value=payload("v"))]), n)
+        sizes.append(files(tmp_dir))
+    assert max(sizes[2:]) == min(sizes[2:])
+    assert files(spark.sparkContext.getCheckpointDir()) == others
