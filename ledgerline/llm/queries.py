@@ -119,7 +119,8 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     deviation = F.aggregate(distances, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
     explained = F.array(*map(F.lit, (found.variances / found.total_variance).tolist()))
     error = F.lit(whitening.identity_error(rows.select("x"), found))
-    rows = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(whitening.whitened(F.col("x"), found)).alias("place", "whitened"))
+    rows = rows.select("vec_id", deviation.alias("deviation"), whitening.whitened(F.col("x"), found).alias("all"))
+    rows = rows.select("vec_id", "deviation", F.posexplode("all").alias("place", "whitened"))
     return rows.select("vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"), error.alias("identity_error"))
 
 
