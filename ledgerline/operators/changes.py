@@ -38,6 +38,8 @@ PAYLOAD_COLUMNS = ["key", "value", "value_str"]
 POSITION_COLUMNS = [c for c in RAW_COLUMNS if c not in PAYLOAD_COLUMNS]
 # Copies emitted per generated array when a row is repeated many times.
 COPY_CHUNK = 10_000
+# Rows that are sent to all executors to look up their payloads.
+MOST_BROADCAST = 10_000
 
 
 def latest_version(changes: DataFrame) -> int | None:
@@ -77,21 +79,14 @@ def _upto(version: int | None) -> Column:
     return F.lit(True) if version is None else F.col("_commit_version") <= F.lit(version)
 
 
-def copies_at(changes: DataFrame, versions: Sequence[int | None], payload: bool = True) -> DataFrame:
-    """Per distinct raw row, the copies held at each of ``versions`` (None: the newest).
-
-    Columns: the ten raw columns, then ``_copies_0``, ``_copies_1``, ... in
-    the order of ``versions``.  Without ``payload`` the long columns (key and
-    value) are compared by digest and don't leave the scan; the rows then have
-    :data:`POSITION_COLUMNS` and the digests.
-    """
+def _steps(changes: DataFrame, payload: bool) -> tuple[DataFrame, list[str]]:
+    """+1 and -1 steps per distinct raw row, summed per version and phase, with their running sum; and the row's columns."""
     row = [F.col(c) for c in RAW_COLUMNS]
     if not payload:
         digests = [F.md5(F.col(c).cast("binary")).alias(f"_md5_{c}") for c in PAYLOAD_COLUMNS]
         row = [*[F.col(c) for c in POSITION_COLUMNS], *digests]
     t = F.col("_change_type")
-    needed = F.lit(True) if None in versions else _upto(max(versions))
-    changed = changes.where(t.isin(ADDS + REMOVES) & needed).select(
+    changed = changes.where(t.isin(ADDS + REMOVES)).select(
         *row,
         "_commit_version",
         # Within a version: deletes see only older rows, pre-images also this version's.
@@ -103,7 +98,18 @@ def copies_at(changes: DataFrame, versions: Sequence[int | None], payload: bool
     walk = Window.partitionBy(*names).orderBy("_commit_version", "_phase").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    steps = steps.withColumn("_running", F.sum("_step").over(walk))
+    return steps.withColumn("_running", F.sum("_step").over(walk)), names
+
+
+def copies_at(changes: DataFrame, versions: Sequence[int | None], payload: bool = True) -> DataFrame:
+    """Per distinct raw row, the copies held at each of ``versions`` (None: the newest).
+
+    Columns: the ten raw columns, then ``_copies_0``, ``_copies_1``, ... in
+    the order of ``versions``.  Without ``payload`` the long columns (key and
+    value) are compared by digest and don't leave the scan; the rows then have
+    :data:`POSITION_COLUMNS` and the digests.
+    """
+    steps, names = _steps(changes if None in versions else changes.where(_upto(max(versions))), payload)
     aggs = []
     for i, v in enumerate(versions):
         total = F.coalesce(F.sum(F.when(_upto(v), F.col("_step"))), F.lit(0))
@@ -112,6 +118,44 @@ def copies_at(changes: DataFrame, versions: Sequence[int | None], payload: bool
     return steps.groupBy(*names).agg(*aggs)
 
 
+def replayed(changes: DataFrame) -> DataFrame:
+    """What some consecutive versions do to each distinct raw row, however many copies there were before.
+
+    ``_total`` is the sum of the row's steps and ``_low`` their lowest running
+    sum; the row's payload is given by digests, as in :func:`copies_at`.  With
+    ``_commit_version``, the last of the versions that touch the row, such
+    tables of later and later versions add up to the whole replay
+    (:func:`held_positions`).
+    """
+    steps, names = _steps(changes, payload=False)
+    return steps.groupBy(*names).agg(F.sum("_step").alias("_total"), F.min("_running").alias("_low"), F.max("_commit_version").alias("_commit_version"))
+
+
+def held_positions(parts: DataFrame) -> DataFrame:
+    """As :func:`positions`, from the rows of :func:`replayed` for all versions up to the newest."""
+    names = [c for c in parts.columns if c not in ("_total", "_low", "_commit_version")]
+    before = Window.partitionBy(*names).orderBy("_commit_version").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_low", F.coalesce(F.sum("_total").over(before), F.lit(0)) + F.col("_low"))
+    held = parts.groupBy(*names).agg((F.sum("_total") - F.least(F.lit(0), F.min("_low"))).alias("_copies"))
+    return _repeat(held, F.col("_copies")).select(*POSITION_COLUMNS)
+
+
+def first_rows(changes: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """The raw table's first ``n`` rows by ``order`` (of :data:`POSITION_COLUMNS`), in that order.
+
+    Only short columns are replayed; payloads are looked up for the rows found.
+    """
+    held = copies_at(changes, [None], payload=False)
+    names = [c for c in held.columns if c != "_copies_0"]
+    found = _repeat(held, F.col("_copies_0")).orderBy(*order).limit(n).groupBy(*[F.col(c).alias(f"_own_{c}") for c in names]).agg(F.count("*").alias("_times"))
+    found = F.broadcast(found) if n <= MOST_BROADCAST else found
+    digests = {f"_md5_{c}": F.md5(F.col(c).cast("binary")) for c in PAYLOAD_COLUMNS}
+    rows = changes.where(F.col("_change_type").isin(ADDS)).select(*RAW_COLUMNS).withColumns(digests)
+    same = [F.col("recordId") == F.col("_own_recordId"), *[F.col(c).eqNullSafe(F.col(f"_own_{c}")) for c in names if c != "recordId"]]
+    rows = rows.join(found, same).select(*RAW_COLUMNS, "_times").dropDuplicates()
+    return _repeat(rows, F.col("_times")).select(*RAW_COLUMNS).orderBy(*order)
+
+
 def _repeat(df: DataFrame, count: Column) -> DataFrame:
     """One row per unit of ``count``, in arrays of at most COPY_CHUNK entries."""
     chunks = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(count / F.lit(COPY_CHUNK)) - 1))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.hashing import record_id
 from ledgerline.functions.latency import latency_ms
+from ledgerline.operators.changes import first_rows
 from ledgerline.schemas import RAW_COLUMNS, TRUNCATE
 
 
@@ -23,9 +24,9 @@ def newest_first(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS).orderBy(*newest_first_order())
 
 
-def latest_messages(raw: DataFrame, n: int = 1000) -> DataFrame:
-    """The ``n`` newest rows, newest first, with their latency (a top-n, not a full sort)."""
-    return raw.orderBy(*newest_first_order()).limit(n).select(*RAW_COLUMNS, latency_ms().alias("latency_ms"))
+def latest_messages(changes: DataFrame, n: int = 1000) -> DataFrame:
+    """The raw table's ``n`` newest rows, newest first, with their latency (a top-n, not a full sort)."""
+    return first_rows(changes, newest_first_order(), n).select(*RAW_COLUMNS, latency_ms().alias("latency_ms"))
 
 
 def average_latency(latest: DataFrame) -> DataFrame:

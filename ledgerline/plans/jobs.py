@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.payload import with_profile_fields
 from ledgerline.functions.names import archive_table_name_of, raw_table_name_of
-from ledgerline.operators import archive, cdc, changes, deletes, quality
+from ledgerline.operators import archive, cdc, changes, deletes
 from ledgerline.schemas import CHANGE_SCHEMA, DELETE, INSERT, MESSAGE_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from ledgerline.session import new_work_dir, use_utc
 from ledgerline.sources import fs
 from ledgerline.sources.changelog import ChangeLog
-from ledgerline.sources.tables import read_stream, read_table, stored, table_path, typed_empty
+from ledgerline.sources.tables import read_stream, read_table, scratch, stored, table_path, typed_empty
 from ledgerline.sources.topics import recorded_batch, recorded_stream, publish, to_raw
 from ledgerline.streaming import flows
 from ledgerline.streaming.cdc_state import CurrentStateStream, HistoryStream
+from ledgerline.streaming.profile_tables import ProfileTables
 
 log = logging.getLogger(__name__)
 
@@ -186,22 +187,28 @@ def stream_profiles_history(spark: SparkSession, data_dir: str, root: str | None
 
 
 # -- writing the raw table's change log ----------------------------------------
-def delete_by_request(log_: ChangeLog, requests: DataFrame, scoped: bool, run: int = 0) -> DataFrame:
-    """Preview, delete in one commit, and verify; returns the deleted raw rows.
+def delete_by_request(log_: ChangeLog, requests: DataFrame, scoped: bool) -> DataFrame:
+    """Preview, delete in one commit, and verify; returns the raw rows that these requests have deleted.
 
     The raw table is the log replayed at its newest version, here only at the
     requested offsets.  Matching rows become one delete change each in a new
     commit, so the delete reaches every table built from the change feed.
+    Where nothing matches any more, as when a run is repeated, there is no commit.
     """
+    spark = requests.sparkSession
+    keys = requests.select(F.xxhash64("topic", "partition", "offset").alias("key")).distinct()
+    flow = f"{'scoped' if scoped else 'offset'}_delete_{keys.agg(F.md5(F.array_join(F.array_sort(F.collect_list('key')), ','))).first()[0]}"
     raw = changes.snapshot(deletes.at_requested_offsets(log_.changes(), requests))
-    preview = deletes.scoped_matches(raw, requests) if scoped else deletes.offset_matches(raw, requests)
-    flow = "scoped_delete" if scoped else "offset_delete"
-    version = log_.commit(preview, DELETE, flow=flow, batch=run)
-    left = changes.positions(deletes.at_requested_offsets(log_.changes(), requests))
-    kept = deletes.kept_records(left, requests, scoped=scoped).first()["kept_records"]
-    if kept != 0:
-        raise RuntimeError(f"{kept} raw rows still match the delete requests after commit {version}")
-    return log_.own_changes().where(F.col("_commit_version") == version).select(*RAW_COLUMNS)
+    with scratch(spark):
+        preview = stored(deletes.scoped_matches(raw, requests) if scoped else deletes.offset_matches(raw, requests), "delete_preview")
+        if not preview.isEmpty():
+            version = log_.commit(preview, DELETE, flow=flow, batch=sum(c.flow == flow for c in log_.commits()))
+            left = changes.positions(deletes.at_requested_offsets(log_.changes(), requests))
+            kept = deletes.kept_records(left, requests, scoped=scoped).first()["kept_records"]
+            if kept != 0:
+                raise RuntimeError(f"{kept} raw rows still match the delete requests after commit {version}")
+    versions = [c.version for c in log_.commits() if c.flow == flow]
+    return log_.own_changes().where(F.col("_commit_version").isin(versions)).select(*RAW_COLUMNS)
 
 
 def offset_delete(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -307,28 +314,20 @@ def _summary(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_downstream(spark: SparkSession, changes_stream: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Every table fed by the raw table's change feed, each flow run once."""
-    current = CurrentStateStream(f"{root}/profiles")
-    current.run(changes_stream, f"{root}/_checkpoints/profiles")
-    history = HistoryStream(f"{root}/profiles_scd2")
-    history.run(changes_stream, f"{root}/_checkpoints/profiles_scd2")
-    flows.quarantine_stream(changes_stream, f"{root}/profiles_quarantine", f"{root}/_checkpoints/quarantine")
-    flows.audit_deletes(
-        changes_stream, f"{root}/deleted_records", f"{root}/mv_deleted_profile_rcrd_cnt", f"{root}/_checkpoints/deleted"
-    )
-    flows.count_commits(changes_stream, f"{root}/profile_commits", f"{root}/_checkpoints/profile_commits")
-    profiles = current.table(spark)
-    bounds = profiles.agg(F.min("source.offset").alias("min_offset"), F.max("source.offset").alias("max_offset"))
-    deletes.random_offsets(bounds).write.mode("overwrite").parquet(f"{root}/mv_random_offset_deletes")
-    return {
-        "profiles": profiles,
-        "profiles_scd2": history.table(spark),
-        "profiles_quarantine": spark.read.parquet(f"{root}/profiles_quarantine"),
-        "profile_commits": spark.read.parquet(f"{root}/profile_commits"),
-        "mv_deleted_profile_rcrd_cnt": spark.read.parquet(f"{root}/mv_deleted_profile_rcrd_cnt"),
-        "mv_random_offset_deletes": spark.read.parquet(f"{root}/mv_random_offset_deletes"),
-        "deleted_records_from_profiles_bronze": flows.read_audit(spark, f"{root}/deleted_records"),
+    """Every table fed by the raw table's change feed, brought up to date once."""
+    profile_tables = ProfileTables(root)
+    profile_tables.run(changes_stream)
+    tables = profile_tables.tables(spark)
+    views = {
+        "mv_deleted_profile_rcrd_cnt": tables["deleted_records_from_profiles_bronze"].agg(F.count(F.lit(1)).alias("cnt")),
+        "mv_random_offset_deletes": deletes.random_offsets(
+            tables["profiles"].agg(F.min("source.offset").alias("min_offset"), F.max("source.offset").alias("max_offset"))
+        ),
     }
+    for name, view in views.items():
+        view.coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}")
+        tables[name] = spark.read.parquet(f"{root}/{name}")
+    return tables
 
 
 def daily_update(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -355,10 +354,7 @@ def daily_update(spark: SparkSession, data_dir: str, root: str | None = None) ->
     changes_stream = feed_stream(spark, data_dir).unionByName(log_.stream())
     flows.follow_into_archive(changes_stream, f"{root}/profiles_sink/follow", f"{root}/_checkpoints/follow")
     tables |= run_downstream(spark, changes_stream, root)
-    metrics = quality.expectation_metrics(cdc.profile_changes(log_.changes()))
-    metrics.write.mode("overwrite").parquet(f"{root}/expectation_metrics")
-    tables["expectation_metrics"] = spark.read.parquet(f"{root}/expectation_metrics")
-    tables["profiles_bronze"] = changes.positions(log_.changes())
+    tables["profiles_bronze"] = log_.positions()
     tables["profiles_sink"] = flows.followed(spark, f"{root}/profiles_sink/follow").select("recordId")
     return _summary(spark, tables)
 
@@ -379,7 +375,7 @@ def update_restored(spark: SparkSession, archived: DataFrame, recorded_path: str
     new_rows = log_.stream().where(F.col("_commit_version") > F.lit(restored))
     flows.follow_into_archive(new_rows, f"{root}/profiles_sink/follow", f"{root}/_checkpoints/follow")
     tables = run_downstream(spark, log_.stream(), root)
-    tables["profiles_bronze"] = changes.positions(log_.changes())
+    tables["profiles_bronze"] = log_.positions()
     tables["profiles_sink"] = flows.followed(spark, f"{root}/profiles_sink/follow")
     return tables
 

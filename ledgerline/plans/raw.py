@@ -88,7 +88,7 @@ def newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_messages(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
-    return monitor.latest_messages(raw_now(spark, data_dir), n)
+    return monitor.latest_messages(feed(spark, data_dir), n)
 
 
 def latency_report(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.operators import changes
 from ledgerline.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA, RAW_COLUMNS
 from ledgerline.sources import fs
 from ledgerline.sources.tables import read_stream
@@ -114,3 +115,18 @@ class ChangeLog:
             return own
         return self.base.select(*CHANGE_COLUMNS).unionByName(own)
 
+    def positions(self) -> DataFrame:
+        """The raw table at its newest version without keys and values (see :func:`changes.positions`).
+
+        What earlier calls have replayed is kept beside the log, so that each
+        call reads only the changes committed since.
+        """
+        folder = f"{self.path}-replayed"
+        upto = [int(name.split("=")[1]) for name in fs.list_names(self.spark, folder) if fs.has_success_marker(self.spark, f"{folder}/{name}")]
+        done = self.commits()
+        version = done[-1].version if done else self.base_version()
+        if version not in upto:
+            later = self.changes().where(F.col("_commit_version") > F.lit(max(upto, default=-1)))
+            changes.replayed(later).write.mode("overwrite").parquet(f"{folder}/upto={version}")
+            upto.append(version)
+        return changes.held_positions(self.spark.read.parquet(*[f"{folder}/upto={v}" for v in upto]))

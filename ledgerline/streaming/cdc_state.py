@@ -44,7 +44,11 @@ class CurrentStateStream:
 
     def merge(self, batch: DataFrame, batch_id: int) -> list[Cell]:
         """Merge a batch of change rows; returns the cells it rewrote."""
-        rows = cdc.observed(cdc.profile_changes(batch), "current_state_batch")
+        return self.merge_parsed(cdc.profile_changes(batch), batch_id)
+
+    def merge_parsed(self, parsed: DataFrame, batch_id: int) -> list[Cell]:
+        """As :meth:`merge`, with payloads parsed (:func:`cdc.profile_changes`)."""
+        rows = cdc.observed(parsed, "current_state_batch")
         keyed = F.col("_change_type").isin(cdc.UPSERTS + [DELETE]) & F.col(cdc.KEY).isNotNull()
         if self.language_rule:
             keyed = keyed & F.col("preferences.language").eqNullSafe("en")
@@ -76,14 +80,18 @@ class HistoryStream:
 
     def merge(self, batch: DataFrame, batch_id: int) -> list[Cell]:
         """Merge a batch of change rows; returns the cells it rewrote."""
-        rows = cdc.observed(cdc.profile_changes(batch), "history_batch")
+        return self.merge_parsed(cdc.profile_changes(batch), batch_id)
+
+    def merge_parsed(self, parsed: DataFrame, batch_id: int) -> list[Cell]:
+        """As :meth:`merge`, with payloads parsed (:func:`cdc.profile_changes`)."""
+        rows = cdc.observed(parsed, "history_batch")
         rows = rows.where(F.col("_change_type").isin(cdc.UPSERTS + [DELETE]) & F.col(cdc.KEY).isNotNull())
         unclosed = rows.withColumn("__END_AT", F.lit(None).cast(SEQUENCE_TYPE))
 
         def ends_in_range(rows: DataFrame) -> DataFrame:
             return cdc.with_ends(rows.drop("__END_AT").withColumn("_range", self.range), [cdc.KEY, "_range"])
 
-        with scratch(batch.sparkSession):
+        with scratch(parsed.sparkSession):
             return self.state.update(unclosed, batch_id, ends_in_range)
 
     def run(self, changes_stream: DataFrame, checkpoint: str | None = None) -> None:
