@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.payload import with_profile_fields
 from ledgerline.functions.names import archive_table_name_of, raw_table_name_of
 from ledgerline.operators import archive, cdc, changes, deletes
-from ledgerline.schemas import CHANGE_SCHEMA, DELETE, INSERT, MESSAGE_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from ledgerline.schemas import CHANGE_SCHEMA, DELETE, INSERT, MESSAGE_COLUMNS, PROFILE_FIELDS, RAW_COLUMNS, RAW_SCHEMA
 from ledgerline.session import new_work_dir, use_utc
 from ledgerline.sources import fs
 from ledgerline.sources.changelog import ChangeLog
@@ -271,28 +271,21 @@ def raw_ingest_idempotent(spark: SparkSession, data_dir: str, root: str | None =
 
 
 # -- publishing ----------------------------------------------------------------
-def profile_messages(current: DataFrame) -> DataFrame:
-    """Keyless JSON messages for the profiles topic, one per current profile.
+def profile_value(prefix: str = "") -> Column:
+    """A profile as the bytes of a JSON message; its fields are the columns with this prefix.
 
     Field order and formats follow the producer: dates as 'yyyy-MM-dd',
     ``last_login`` as UTC milliseconds with 'Z', NULL fields written as JSON
     null.
     """
-    body = F.struct(
-        "user_id",
-        "first_name",
-        "last_name",
-        "email",
-        F.date_format("registration_date", "yyyy-MM-dd").alias("registration_date"),
-        F.date_format("last_login", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("last_login"),
-        "subscription_level",
-        "preferences",
-    )
-    return current.select(
-        F.lit(None).cast("binary").alias("key"),
-        F.to_json(body, {"ignoreNullFields": "false"}).cast("binary").alias("value"),
-        F.lit(PROFILES_TOPIC).alias("topic"),
-    )
+    formats = {"registration_date": "yyyy-MM-dd", "last_login": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
+    fields = [F.date_format(prefix + c, formats[c]).alias(c) if c in formats else F.col(prefix + c).alias(c) for c in PROFILE_FIELDS]
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
+
+
+def profile_messages(current: DataFrame) -> DataFrame:
+    """Keyless messages for the profiles topic, one per current profile."""
+    return current.select(F.lit(None).cast("binary").alias("key"), profile_value().alias("value"), F.lit(PROFILES_TOPIC).alias("topic"))
 
 
 def topic_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

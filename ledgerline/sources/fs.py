@@ -1,7 +1,7 @@
 """Small file-system helpers over the Hadoop FileSystem of the session.
 
 They work on any path the cluster can read (local, HDFS, object stores) and
-only touch metadata: existence checks, listings, empty marker folders and the
+only touch metadata: existence checks, listings, markers, small records and the
 removal of a job's own intermediate folders.
 """
 
@@ -40,6 +40,30 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def put_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in one step: readers find the old file, none or the new one."""
+    fs, p = _fs_and_path(spark, path)
+    _, part = _fs_and_path(spark, f"{path}.part")
+    out = fs.create(part, True)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    fs.delete(p, False)
+    if not fs.rename(part, p):
+        raise OSError(f"could not write {path}")
+
+
+def text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file; None if there is none."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has made itself in this run."""
     fs, p = _fs_and_path(spark, path)

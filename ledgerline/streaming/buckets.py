@@ -2,8 +2,8 @@
 
 Rows lie in cells: a bucket, which is a hash of the key, and a part of it, such
 as a range of time.  Each cell has two slots.  An update writes the cells that
-it touches into their other slot and then records, in one small table, which
-slot of each cell counts.  A stop before that leaves the old rows in force; a
+it touches into their other slot and then records, in one small file, which slot
+of each cell counts.  A stop before that leaves the old rows in force; a
 repeated update finds itself recorded and does nothing.  Storage stays within
 two versions of the table.  A reader keeps seeing the rows it started with until
 its cells have been updated twice.
@@ -15,6 +15,7 @@ at most; their files stay.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field, replace
 
@@ -31,7 +32,6 @@ BUCKETS, GROWTH = 8, 4
 CELL_ROWS = 1_000_000
 
 Cell = tuple[int, int]
-_RECORD = "number bigint, batch bigint, buckets int, rows bigint, cells array<struct<bucket:int,part:int,slot:int>>"
 
 
 @dataclass(frozen=True)
@@ -59,16 +59,14 @@ class BucketedTable:
     def record(self, spark: SparkSession) -> Record:
         found = [Record(buckets=self.buckets)]
         for turn in (0, 1):
-            path = f"{self.root}/updates/turn={turn}"
-            if fs.has_success_marker(spark, path):
-                for r in spark.read.schema(_RECORD).parquet(path).collect():
-                    found.append(Record(r.number, r.batch, r.buckets, r.rows, {(c.bucket, c.part): c.slot for c in r.cells}))
+            if text := fs.text(spark, f"{self.root}/update-{turn}.json"):
+                own = json.loads(text)
+                found.append(Record(**own | {"cells": {(bucket, part): slot for bucket, part, slot in own["cells"]}}))
         return max(found, key=lambda r: r.number)
 
     def _put(self, spark: SparkSession, record: Record) -> Record:
         cells = [(*cell, slot) for cell, slot in sorted(record.cells.items())]
-        row = spark.createDataFrame([(record.number, record.batch, record.buckets, record.rows, cells)], _RECORD)
-        row.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/updates/turn={record.number % 2}")
+        fs.put_text(spark, f"{self.root}/update-{record.number % 2}.json", json.dumps(vars(record) | {"cells": cells}))
         return record
 
     def _folder(self, buckets: int) -> str:
