@@ -17,7 +17,8 @@ BRANCHES = 8
 LEAF_ROWS = 50
 #: Rows and queries that meet in one task.
 BLOCK_ROWS = 8192
-CALIBRATION_QUERIES = 256
+#: Rows whose neighbours are searched for in all others, and the parts of them, by nearness, that each have to reach the recall.
+CALIBRATION_QUERIES, CALIBRATION_PARTS = 256, 4
 #: Scores closer than this are equal when neighbours are picked; the smaller id goes first.
 SAME_SCORE_DIGITS = 12
 
@@ -153,7 +154,8 @@ def calibrated_visits(rows: DataFrame, tree: Tree, neighbours: int, recall: floa
     """How many leaves a search has to visit to find this share of the true neighbours.
 
     The true neighbours of ``CALIBRATION_QUERIES`` rows among all rows are
-    found by brute force; visits widen until enough of them lie in the leaves.
+    found by brute force; visits widen until enough of them lie in the leaves,
+    for the rows whose neighbours are farthest as for those among near copies.
     """
     chosen = rows.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(CALIBRATION_QUERIES).toArrow().combine_chunks()
     if not chosen.num_rows:
@@ -169,10 +171,17 @@ def calibrated_visits(rows: DataFrame, tree: Tree, neighbours: int, recall: floa
 
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     found = rows.mapInArrow(search, "query long, id long, score double, leaf long").withColumn("rank", F.row_number().over(order))
-    true = found.where(F.col("rank") <= neighbours).select("query", "leaf").toArrow()
+    true = found.where(F.col("rank") <= neighbours).select("query", "leaf", "score").toArrow().to_pandas()
+    if true.empty:
+        return 1
     places = [{leaf: place for place, leaf in enumerate(tree.visits(query))} for query in queries]
-    needed = np.sort([places[query][leaf] + 1 for query, leaf in zip(true["query"].to_pylist(), true["leaf"].to_pylist(), strict=True)])
-    return int(needed[int(np.ceil(recall * len(needed))) - 1]) if len(needed) else 1
+    true["needed"] = [places[query][leaf] + 1 for query, leaf in zip(true["query"], true["leaf"], strict=True)]
+    nearness = true.groupby("query")["score"].min().sort_values()
+    visits = []
+    for part in np.array_split(nearness.index.to_numpy(), min(CALIBRATION_PARTS, len(nearness))):
+        needed = np.sort(true["needed"][true["query"].isin(part)].to_numpy())
+        visits.append(int(needed[int(np.ceil(recall * len(needed))) - 1]))
+    return max(visits)
 
 
 def _visited(tree: Tree, query: np.ndarray, visits: int, held: dict[int, int], neighbours: int) -> list[int]:

@@ -55,3 +55,17 @@ def test_rows_that_repeat_an_id_count_as_one(spark):
     rows = [(0, [1, 0]), (0, [1, 0]), (1, [1, 1]), (1, [1, 1]), (1, [0, 1]), (2, [-1, 0]), (2, [0, -1]), (3, [-1, -1])]
     found = search(spark, rows, neighbours=3)
     assert [(r.rank, r.vec_id, round(r.score, 3)) for r in found] == [(1, 1, 0.707), (2, 2, 0.0), (3, 3, -0.707)]
+
+
+def test_lone_vectors_among_near_copies_keep_their_neighbours(spark):
+    draws = np.random.default_rng(7)
+    lone = draws.normal(size=(500, 12))
+    copies = np.repeat(draws.normal(size=(110, 12)), 40, axis=0) + draws.normal(size=(4400, 12)) / 100
+    vectors = {50 * i: v for i, v in enumerate(lone)} | {i * 50 + 1: v for i, v in enumerate(copies)}  # only lone ones are asked for
+    vectors = {i: v.astype(np.float32).astype(float) for i, v in vectors.items()}
+    found = {(r.query_id, r.vec_id) for r in search(spark, vectors.items())}
+    ids, unit = np.array(list(vectors)), np.array([v / np.linalg.norm(v) for v in vectors.values()])
+    scores = unit[:500] @ unit.T
+    np.fill_diagonal(scores, -2)
+    true = {(50 * i, int(n)) for i, row in enumerate(scores) for n in ids[np.argsort(-row)[:5]]}
+    assert len(found & true) >= 0.9 * len(true)
