@@ -89,8 +89,13 @@ def test_history(dataset):
         return _profile(r) + (tuple(r["__START_AT"]), tuple(end) if end else None)
 
     assert Counter(key(r) for r in cdc.history(parsed).collect()) == want
-    # Small slices give the same rows as one slice per key.
-    assert Counter(key(r) for r in cdc.history(parsed).collect()) == want
+    # As many slices as there are shuffle partitions, which cut the changes of users with many.
+    spark = parsed.sparkSession
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert Counter(key(r) for r in cdc.history(parsed).collect()) == want
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 def test_late_changes(dataset):

@@ -1,5 +1,8 @@
 """Delete, archive, ingest and publish jobs on the stored tables."""
 
+import json
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from ledgerline.operators import archive, cdc, changes, deletes
@@ -73,16 +76,27 @@ def test_idempotent_ingest_second_run_adds_nothing(spark, sf001, tmp_dir):
     assert jobs.ingest_new_messages(msgs, known, f"{tmp_dir}/raw").count() == 0
 
 
-def test_published_messages_parse_back(spark, sf001):
-    from ledgerline.functions.payload import with_profile_fields
-
-    current = cdc.current_state(profiles.parsed_feed(spark, sf001))
-    msgs = jobs.profile_messages(current).withColumn("value_str", F.col("value").cast("string"))
-    back = with_profile_fields(msgs, "value_str", strict=True, label="topic")
-    fields = ["user_id", "first_name", "last_name", "email", "registration_date", "subscription_level", "preferences"]
-    want = current.select(*fields, F.date_trunc("millisecond", "last_login").alias("last_login"))
-    assert back.select(*fields, "last_login").exceptAll(want).count() == 0
-    assert msgs.where(F.col("key").isNotNull() | (F.col("topic") != "profiles")).count() == 0
+def test_published_messages_are_the_current_profiles(spark, odd):
+    """Read back with Python's JSON parser and compared in both directions."""
+    want = Counter()
+    for r in cdc.current_state(profiles.parsed_feed(spark, odd)).collect():
+        login = r.last_login and r.last_login.strftime("%Y-%m-%dT%H:%M:%S.") + f"{r.last_login.microsecond // 1000:03d}Z"
+        texts = {c: r[c] for c in ("user_id", "first_name", "last_name", "email", "subscription_level")}
+        dated = {"registration_date": r.registration_date and r.registration_date.isoformat(), "last_login": login}
+        want[json.dumps(texts | dated | {"preferences": r.preferences.asDict()}, sort_keys=True)] += 1
+    found = jobs.topic_publish(spark, odd).collect()
+    assert len(want) > 10 and Counter(json.dumps(json.loads(bytes(r.value)), sort_keys=True) for r in found) == want
+    assert all(r.key is None and r.topic == "profiles" for r in found)
+
+
+def test_scoped_delete_removes_what_requests_name(spark, odd):
+    requests = [r for r in spark.read.parquet(f"{odd}/delete_requests.parquet").collect() if r.offset is not None]
+    want = Counter(
+        (r.recordId, r.ingestTime)
+        for r in changes.snapshot(raw.feed(spark, odd)).collect()
+        if any(q.offset == r.offset and q.topic in (None, r.topic) and q.partition in (None, r.partition) for q in requests)
+    )
+    assert want and Counter((r.recordId, r.ingestTime) for r in jobs.scoped_delete(spark, odd).collect()) == want
 
 
 def test_topic_names_flag_collisions(spark, sf001):

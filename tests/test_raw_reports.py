@@ -1,11 +1,14 @@
 """Reports on the raw table and jobs that write it, against plain-Python versions."""
 
+import datetime as dt
 import hashlib
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ledgerline.operators.appending import SchemaMismatch, append_by_name
 from ledgerline.plans import jobs, profiles, raw
 from ledgerline.schemas import CHANGE_SCHEMA, RAW_COLUMNS
 from ledgerline.sources.tables import read_stream
@@ -110,13 +113,28 @@ def test_append_by_name(spark, odd):
     assert rows_of(raw.append_by_name(spark, odd)) == want
 
 
-def test_row_fingerprints_differ_as_rows_do(spark, odd):
+def test_appending_columns_that_do_not_fit_adds_nothing(spark, tmp_dir):
+    target = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())])
+    append_by_name(spark.createDataFrame([("x", 1)], "b string, a int"), f"{tmp_dir}/t", target)
+    for rows, kinds in (([(1, "x")], "a long, c string"), ([("1", "x")], "a string, b string"), ([(1,)], "a long"), ([(1, "x", 2)], "a long, b string, c int")):
+        with pytest.raises(SchemaMismatch):
+            append_by_name(spark.createDataFrame(rows, kinds), f"{tmp_dir}/t", target)
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_dir}/t").select("a", "b").collect()] == [(1, "x")]
+
+
+def test_row_fingerprints_equal_a_plain_hash(spark, odd):
+    def plain(value):
+        if isinstance(value, (bytes, bytearray)):
+            return bytes(value)
+        return (str(value).rstrip("0") if isinstance(value, dt.datetime) and value.microsecond else str(value)).encode()
+
     found = raw.row_fingerprint(spark, odd)
-    name = found.columns[-1]
-    per_row = defaultdict(set)
-    for r in found.collect():
-        per_row[tuple(r[c] for c in ("recordId", "ingestTime"))].add(r[name])
-    assert all(len(v) == 1 for v in per_row.values()) and len(set().union(*per_row.values())) == len(per_row)
+    archived = spark.read.parquet(f"{odd}/archive_records.parquet")
+    want = Counter()
+    for r in archived.collect():
+        hashed = hashlib.sha256(b"||".join(plain(v) for v in r if v is not None))
+        want[r.recordId, hashed.hexdigest()] += 1
+    assert Counter((r.recordId, r[-1]) for r in found.collect()) == want
 
 
 def test_raw_ingest_keeps_every_delivery(spark, odd):
