@@ -57,6 +57,12 @@ def scoped_matches(raw: DataFrame, requests: DataFrame) -> DataFrame:
     return raw.join(req, _scoped_condition(raw, req), "left_semi")
 
 
+def requested_rows(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each row with the ``request_id`` of every request that it matches under the scoped rule."""
+    req = requests.select("request_id", *[F.col(c).alias(f"_r_{c}") for c in ("offset", "topic", "partition")])
+    return rows.join(req, _scoped_condition(rows, req)).select("request_id", *rows.columns)
+
+
 def request_match_counts(raw: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request, the raw rows it matches under the scoped rule (0 for none).
 

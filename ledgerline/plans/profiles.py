@@ -208,6 +208,11 @@ def stored_user_data(spark: SparkSession, data_dir: str) -> DataFrame:
         "quarantine_rows": quality.quarantine(parsed),
         "deleted_rows": parsed.where(F.col("_change_type") == DELETE),
     }
+    return rows_per_user(tables)
+
+
+def rows_per_user(tables: dict[str, DataFrame]) -> DataFrame:
+    """For each ``user_id`` in any of the tables, how many rows each one has of them."""
     counts = [
         t.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("table", F.lit(name))
         for name, t in tables.items()

@@ -6,7 +6,7 @@ in ``<folder>/<name>.parquet``; jobs take that folder as an argument.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -55,6 +55,34 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def replace_rows(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    change: Callable[[DataFrame], DataFrame],
+    partition_by: Sequence[str] = (),
+    before: Callable[[DataFrame], None] | None = None,
+) -> None:
+    """Store ``change(rows)`` in place of a table's rows, so that none of its old files is left.
+
+    The new rows are first written beside the table.  If a run is stopped while
+    it replaces the old ones, call this again before anything else is written to
+    the table: it then takes the rows from there.  ``before`` gets the new rows
+    just before the old ones go.
+    """
+    beside = f"{path}-new"
+    stopped = fs.has_success_marker(spark, beside) and not fs.has_success_marker(spark, path)
+    if not stopped:
+        change(spark.read.schema(schema).parquet(path)).write.mode("overwrite").parquet(beside)
+    new = spark.read.schema(schema).parquet(beside)
+    if stopped:
+        new = change(new)
+    if before:
+        before(new)
+    new.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+    typed_empty(spark, schema).write.mode("overwrite").parquet(beside)
+
+
 def read_stream(
     spark: SparkSession,
     path: str,

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.sources import fs
-from ledgerline.sources.tables import typed_empty
+from ledgerline.sources.tables import replace_rows, typed_empty
 
 #: Buckets of a new table, and how many times more it gets when it has grown.
 BUCKETS, GROWTH = 8, 4
@@ -124,3 +124,29 @@ class BucketedTable:
         new.unpersist()
         self._put(spark, Record(record.number + 1, batch_id, record.buckets, record.rows + sum(counts.values()), record.cells | slots))
         return sorted(counts)
+
+    def remove(self, keys: DataFrame) -> None:
+        """Remove all rows of the given keys, also from slots and files that no longer count."""
+        spark = keys.sparkSession
+        record = self.record(spark)
+        for name in fs.list_names(spark, f"{self.root}/rows"):
+            if name != f"buckets={record.buckets}":
+                typed_empty(spark, self.schema).write.mode("overwrite").parquet(f"{self.root}/rows/{name}")
+        if not record.cells:
+            return
+        place = ["bucket", "part", "slot"]
+        in_force = spark.createDataFrame([(*cell, slot) for cell, slot in record.cells.items()], "bucket int, part int, slot int")
+
+        def forget_emptied(rows: DataFrame) -> None:
+            left = {(r["bucket"], r["part"]): r["slot"] for r in rows.select(*place).distinct().collect()}
+            self._put(spark, replace(record, number=record.number + 1, cells=left))
+
+        schema = T.StructType([*self.schema.fields, *in_force.schema.fields])
+        replace_rows(
+            spark,
+            self._folder(record.buckets),
+            schema,
+            lambda rows: rows.join(in_force, place, "left_semi").join(keys, self.key, "left_anti").select(*schema.names).hint("rebalance", "bucket", "part"),
+            place,
+            forget_emptied,
+        )

@@ -6,13 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.payload import with_profile_fields
 from ledgerline.operators import cdc, quality
 from ledgerline.schemas import CHANGE_SCHEMA
-from ledgerline.sources.tables import typed_empty
+from ledgerline.sources import fs
+from ledgerline.sources.tables import replace_rows, typed_empty
 from ledgerline.streaming.cdc_state import CurrentStateStream, HistoryStream
 from ledgerline.streaming.flows import audit_rows, batch_folder, for_each_batch, read_batches, run_available
 
 
+def with_user(rows: DataFrame) -> DataFrame:
+    """Rows with their ``user_id``, read from the payload where they have no such column."""
+    return rows if cdc.KEY in rows.columns else with_profile_fields(rows).select(*rows.columns, cdc.KEY)
+
+
+def without_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Rows of nobody in ``users``; those without a user id stay."""
+    return with_user(rows).join(users, cdc.KEY, "left_anti").select(*rows.columns)
+
+
 class ProfileTables:
     """The profile tables under ``root``: current state, history, quarantine, audit of deletes, and counts.
 
@@ -48,6 +60,26 @@ class ProfileTables:
         """Take in what a stream of change rows has brought since the last run."""
         run_available(for_each_batch(changes_stream, f"{self.root}/_checkpoints/profile_tables", self.merge))
 
+    def catch_up(self, feed: DataFrame) -> None:
+        """Take in the commits of a stored change feed since the last call."""
+        spark, done = feed.sparkSession, f"{self.root}/rule_counts"
+        # The rule counts are the last table that a batch is written to.
+        last = [int(name.split("=")[1]) for name in fs.list_names(spark, done) if fs.has_success_marker(spark, f"{done}/{name}")]
+        new = feed.where(F.col("_commit_version") > F.lit(max(last, default=-1)))
+        newest = new.agg(F.max("_commit_version")).first()[0]
+        if newest is not None:
+            self.merge(new, newest)
+
+    def remove_users(self, users: DataFrame) -> None:
+        """Remove all rows of the users in column ``user_id``; counts of rows stay as they are."""
+        spark = users.sparkSession
+        self.current.state.remove(users)
+        self.history.state.remove(users)
+        for name in ("profiles_quarantine", "deleted_records"):
+            if fs.exists(spark, f"{self.root}/{name}"):
+                schema = T.StructType([*self.added(spark, name).schema.fields, T.StructField("batch", T.LongType())])
+                replace_rows(spark, f"{self.root}/{name}", schema, lambda rows: without_users(rows, users), ["batch"])
+
     def added(self, spark: SparkSession, name: str, batch_id: int | None = None) -> DataFrame:
         """Rows of a table that only grows, or what one batch added to it."""
         empty = typed_empty(spark, CHANGE_SCHEMA)
