@@ -8,12 +8,15 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.payload import with_profile_fields
 from ledgerline.operators import cdc, quality
-from ledgerline.schemas import CHANGE_SCHEMA
+from ledgerline.schemas import CHANGE_SCHEMA, PROFILE_SCHEMA
 from ledgerline.sources import fs
 from ledgerline.sources.tables import replace_rows, typed_empty
 from ledgerline.streaming.cdc_state import CurrentStateStream, HistoryStream
 from ledgerline.streaming.flows import audit_rows, batch_folder, for_each_batch, read_batches, run_available
 
+#: Change rows along with what their payloads hold.
+PARSED_SCHEMA = T.StructType([*CHANGE_SCHEMA.fields, *PROFILE_SCHEMA.fields])
+
 
 def with_user(rows: DataFrame) -> DataFrame:
     """Rows with their ``user_id``, read from the payload where they have no such column."""
@@ -82,8 +85,8 @@ class ProfileTables:
 
     def added(self, spark: SparkSession, name: str, batch_id: int | None = None) -> DataFrame:
         """Rows of a table that only grows, or what one batch added to it."""
-        empty = typed_empty(spark, CHANGE_SCHEMA)
-        schema: T.StructType = self._batch_rows(empty, cdc.profile_changes(empty))[name].schema
+        empty = typed_empty(spark, PARSED_SCHEMA)
+        schema: T.StructType = self._batch_rows(empty, empty)[name].schema
         path = f"{self.root}/{name}"
         return read_batches(spark, path if batch_id is None else batch_folder(path, batch_id), schema)
 
