@@ -60,7 +60,18 @@ CONTRACT_FIELDS = [
     *NESTED_FIELDS,
 ]
 
-_V = "_pl_v"
+_T, _V = "_pl_t", "_pl_v"
+
+# A scalar field's text, from its variant {x} and JSON type {k}; NULL for anything else.  A
+# variant rounds numbers of many digits and JSON functions give 12.5 for 12.50, so a number is
+# spelled as in the payload {text}, where the first one under that name has the same value.
+SCALAR_TEXT = r"""
+CASE WHEN {k} IS NULL OR {k} = 'VOID' OR startswith({k}, 'OBJECT') OR startswith({k}, 'ARRAY') THEN NULL
+     WHEN {k} IN ('STRING', 'BOOLEAN') THEN try_variant_get({x}, '$', 'string')
+     WHEN get_json_object({text}, '$.{path}') RLIKE '[.E]'
+          AND try_cast(regexp_extract({text}, {spelled}, 1) AS DOUBLE) = try_cast(get_json_object({text}, '$.{path}') AS DOUBLE)
+     THEN regexp_extract({text}, {spelled}, 1)
+     ELSE get_json_object({text}, '$.{path}') END"""
 
 
 def _x(path: str) -> str:
@@ -76,7 +87,7 @@ def _s(path: str) -> str:
 
 
 def _temp_columns(fields: Sequence[str] = CONTRACT_FIELDS) -> list[str]:
-    return [_V] + [f(p) for p in fields for f in (_x, _k, _s)]
+    return [_T, _V] + [f(p) for p in fields for f in (_x, _k, _s)]
 
 
 def wrapped_variant(text: Column) -> Column:
@@ -101,32 +112,20 @@ def single_value(wrapped: Column) -> Column:
 
 
 def _stage_fields(df: DataFrame, text: Column, fields: Sequence[str] = CONTRACT_FIELDS) -> DataFrame:
-    """Add the payload variant and, per field, its variant, JSON type and text."""
-    df = df.withColumn(_V, wrapped_variant(text)).withColumn(_V, single_value(F.col(_V)))
-    df = df.withColumns({_x(p): F.try_variant_get(F.col(_V), f"$[0].{p}", "variant") for p in fields})
-    df = df.withColumns({_k(p): F.schema_of_variant(F.col(_x(p))) for p in fields})
-    # A variant rounds numbers of many digits; the payload has them whole.
-    number = {p: ~_kind(p).isin("STRING", "BOOLEAN") for p in fields}
-    return df.withColumns(
-        {
-            _s(p): F.when(_scalar(p) & number[p], _number_text(text, p)).when(
-                _scalar(p), F.try_variant_get(F.col(_x(p)), "$", "string")
-            )
-            for p in fields
-        }
-    )
+    """Add the payload text and variant and, per field, its variant, JSON type and text.
 
+    The expressions are SQL text: built call by call, they would take longer than
+    parsing a small batch.
+    """
+    df = df.withColumn(_T, text).withColumn(_V, wrapped_variant(F.col(_T))).withColumn(_V, single_value(F.col(_V)))
+    df = df.withColumns({_x(p): F.expr(f"try_variant_get({_V}, '$[0].{p}', 'variant')") for p in fields})
+    df = df.withColumns({_k(p): F.expr(f"schema_of_variant({_x(p)})") for p in fields})
+    return df.withColumns({_s(p): F.expr(_scalar_text(p)) for p in fields})
 
-def _number_text(text: Column, path: str) -> Column:
-    """A number as the payload spells it, say ``12.50``.
 
-    JSON functions give ``12.5``; the payload's own text is taken where the first
-    number under that name has the same value.
-    """
-    value = F.get_json_object(text, f"$.{path}")
-    spelled = F.regexp_extract(text, rf'"{path.split(".")[-1]}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    fractional = value.contains(".") | value.contains("E")
-    return F.when(fractional & (spelled.try_cast("double") == value.try_cast("double")), spelled).otherwise(value)
+def _scalar_text(path: str) -> str:
+    spelled = rf"""r'"{path.split(".")[-1]}"\s*:\s*(-?[0-9][0-9.eE+-]*)'"""
+    return SCALAR_TEXT.format(x=_x(path), k=_k(path), text=_T, path=path, spelled=spelled)
 
 
 def _kind(p: str) -> Column:
@@ -142,10 +141,6 @@ def _container(p: str) -> Column:
     return F.coalesce(_kind(p).startswith("OBJECT") | _kind(p).startswith("ARRAY"), F.lit(False))
 
 
-def _scalar(p: str) -> Column:
-    return _present(p) & ~_container(p)
-
-
 def _is_object(p: str) -> Column:
     return F.coalesce(_kind(p).startswith("OBJECT"), F.lit(False))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import archive, cdc, ordering
 from ledgerline.plans import jobs
 from ledgerline.schemas import DELETE, INSERT, PROFILE_FIELDS, RAW_COLUMNS, TRUNCATE
-from ledgerline.session import new_work_dir, use_utc
+from ledgerline.session import at_once, new_work_dir, use_utc
 from ledgerline.sources import fs
 from ledgerline.sources.changelog import ChangeLog
 from ledgerline.sources.tables import read_table
@@ -103,7 +103,13 @@ def update_log(spark: SparkSession, data_dir: str, root: str | None = None) -> D
         first, last, rows = batch.agg(F.min("_commit_version"), F.max("_commit_version"), F.count(F.lit(1))).first()
         tables.merge(batch, last)
         rules = tables.added(spark, "rule_counts", last).where(F.col("rule") == "valid_language").first()
-        sizes = [t.count() for t in (tables.current.table(spark), tables.history.table(spark), tables.added(spark, "profiles_quarantine"), tables.added(spark, "deleted_records"))]
+        sizes = at_once(
+            spark,
+            lambda: tables.current.table(spark).count(),
+            lambda: tables.history.table(spark).count(),
+            lambda: tables.added(spark, "profiles_quarantine").count(),
+            lambda: tables.added(spark, "deleted_records").count(),
+        )
         row = spark.createDataFrame([(first, last, rows, rules["passed"], rules["failed"], rules["unknown"], *sizes)], UPDATE_LOG)
         row.coalesce(1).write.mode("overwrite").parquet(f"{root}/update_log/day={day}")
     if not fs.exists(spark, f"{root}/update_log"):

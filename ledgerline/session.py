@@ -11,9 +11,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+#: Steps that :func:`at_once` has running at a time.
+SIDE_BY_SIDE = 8
+
 
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC; timestamp text is part of the output."""
@@ -42,6 +49,17 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerline/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def at_once(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that don't need each other side by side; returns their results in order.
+
+    Executors so have work while another step is being planned or waits for its last
+    task.  All steps have ended when this returns or raises the first failure.
+    """
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(copy_context().run), step) for step in steps]
+    return [step.result() for step in running]
+
+
 def builder(app: str = "ledgerline", master: str | None = None, shuffle_partitions: int = 8):
     """A session builder with the settings the jobs expect (AQE on, UTC, UI off)."""
     b = SparkSession.builder.appName(app)

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from ledgerline.functions.payload import with_profile_fields
 from ledgerline.operators import cdc, quality
 from ledgerline.schemas import CHANGE_SCHEMA, PROFILE_SCHEMA
+from ledgerline.session import at_once
 from ledgerline.sources import fs
 from ledgerline.sources.tables import replace_rows, typed_empty
 from ledgerline.streaming.cdc_state import CurrentStateStream, HistoryStream
@@ -39,14 +40,26 @@ class ProfileTables:
         self.root = root.rstrip("/")
         self.current = CurrentStateStream(f"{self.root}/profiles")
         self.history = HistoryStream(f"{self.root}/profiles_scd2")
+        self._schemas: dict[str, T.StructType] = {}
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Bring every table in line with a batch of change rows."""
         parsed = cdc.profile_changes(batch).persist()
-        self.current.merge_parsed(parsed, batch_id)
-        self.history.merge_parsed(parsed, batch_id)
-        for name, rows in self._batch_rows(batch, parsed).items():
-            rows.write.mode("overwrite").parquet(batch_folder(f"{self.root}/{name}", batch_id))
+        added = self._batch_rows(batch, parsed)
+
+        def write(name: str) -> None:
+            added[name].write.mode("overwrite").parquet(batch_folder(f"{self.root}/{name}", batch_id))
+
+        # The first write parses the batch; the other tables then read what it has cached.
+        write("profiles_quarantine")
+        at_once(
+            batch.sparkSession,
+            lambda: self.history.merge_parsed(parsed, batch_id),
+            lambda: self.current.merge_parsed(parsed, batch_id),
+            lambda: write("deleted_records"),
+            lambda: write("profile_commits"),
+        )
+        write("rule_counts")
         parsed.unpersist()
 
     def _batch_rows(self, batch: DataFrame, parsed: DataFrame) -> dict[str, DataFrame]:
@@ -85,10 +98,11 @@ class ProfileTables:
 
     def added(self, spark: SparkSession, name: str, batch_id: int | None = None) -> DataFrame:
         """Rows of a table that only grows, or what one batch added to it."""
-        empty = typed_empty(spark, PARSED_SCHEMA)
-        schema: T.StructType = self._batch_rows(empty, empty)[name].schema
+        if not self._schemas:
+            empty = typed_empty(spark, PARSED_SCHEMA)
+            self._schemas = {table: rows.schema for table, rows in self._batch_rows(empty, empty).items()}
         path = f"{self.root}/{name}"
-        return read_batches(spark, path if batch_id is None else batch_folder(path, batch_id), schema)
+        return read_batches(spark, path if batch_id is None else batch_folder(path, batch_id), self._schemas[name])
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         """All tables by name."""
