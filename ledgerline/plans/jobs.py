@@ -12,6 +12,7 @@ raw table's change feed.
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from ledgerline.functions.payload import with_profile_fields
 from ledgerline.functions.names import archive_table_name_of, raw_table_name_of
 from ledgerline.operators import archive, cdc, changes, deletes
 from ledgerline.schemas import CHANGE_SCHEMA, DELETE, INSERT, MESSAGE_COLUMNS, PROFILE_FIELDS, RAW_COLUMNS, RAW_SCHEMA
-from ledgerline.session import new_work_dir, use_utc
+from ledgerline.session import at_once, new_work_dir, use_utc
 from ledgerline.sources import fs
 from ledgerline.sources.changelog import ChangeLog
 from ledgerline.sources.tables import read_stream, read_table, scratch, stored, table_path, typed_empty
@@ -100,8 +101,8 @@ def topics_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -
         "overwrite"
     ).parquet(f"{root}/_rejected_topics")
     out = typed_empty(spark, RAW_SCHEMA).select(F.lit("").alias("raw_table"), *RAW_COLUMNS)
-    for topic, starting in accepted:
-        path = ingest_topic(spark, table_path(data_dir, TOPICS), topic, starting, root)
+    paths = at_once(spark, *[partial(ingest_topic, spark, table_path(data_dir, TOPICS), topic, starting, root) for topic, starting in accepted])
+    for (topic, _), path in zip(accepted, paths, strict=True):
         table = spark.read.schema(RAW_SCHEMA).parquet(path)
         out = out.unionByName(table.select(F.lit(raw_table_name_of(topic)).alias("raw_table"), *RAW_COLUMNS))
     return out
@@ -326,6 +327,7 @@ def run_downstream(spark: SparkSession, changes_stream: DataFrame, root: str) ->
 def daily_update(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One triggered update: every flow once, in dependency order, then stop.
 
+    Flows that don't need each other run side by side.
     Topics go to their raw tables and archives.  New profile messages continue
     the raw table's change feed, and that feeds the current-state, history,
     quarantine, audit and count tables; the materialized views and rule counts
@@ -334,19 +336,25 @@ def daily_update(spark: SparkSession, data_dir: str, root: str | None = None) ->
     root = _start(spark, "daily_update", root)
     accepted, _ = _catalog_plan(spark, data_dir)
     recorded = table_path(data_dir, TOPICS)
-    tables: dict[str, DataFrame] = {}
     log_ = ChangeLog(spark, f"{root}/profiles_bronze_changes", base=read_table(spark, data_dir, FEED))
-    for topic, starting in accepted:
-        if topic == PROFILES_TOPIC:
-            messages = recorded_stream(spark, recorded, topic, starting, state_dir=f"{root}/_state/profiles")
-            ingest_into_log(log_, messages, f"{root}/_checkpoints/profiles_bronze")
-            seed_archive(recorded_batch(spark, recorded, topic), f"{root}/profiles_sink")
-        else:
+
+    def ingest(topic: str, starting: str) -> dict[str, DataFrame]:
+        if topic != PROFILES_TOPIC:
             path = ingest_topic(spark, recorded, topic, starting, f"{root}/topics")
-            tables[raw_table_name_of(topic)] = spark.read.schema(RAW_SCHEMA).parquet(path)
+            return {raw_table_name_of(topic): spark.read.schema(RAW_SCHEMA).parquet(path)}
+        messages = recorded_stream(spark, recorded, topic, starting, state_dir=f"{root}/_state/profiles")
+        ingest_into_log(log_, messages, f"{root}/_checkpoints/profiles_bronze")
+        seed_archive(recorded_batch(spark, recorded, topic), f"{root}/profiles_sink")
+        return {}
+
+    ingested = at_once(spark, *[partial(ingest, topic, starting) for topic, starting in accepted])
     changes_stream = feed_stream(spark, data_dir).unionByName(log_.stream())
-    flows.follow_into_archive(changes_stream, f"{root}/profiles_sink/follow", f"{root}/_checkpoints/follow")
-    tables |= run_downstream(spark, changes_stream, root)
+    _, downstream = at_once(
+        spark,
+        lambda: flows.follow_into_archive(changes_stream, f"{root}/profiles_sink/follow", f"{root}/_checkpoints/follow"),
+        lambda: run_downstream(spark, changes_stream, root),
+    )
+    tables = {name: table for found in [*ingested, downstream] for name, table in found.items()}
     tables["profiles_bronze"] = log_.positions()
     tables["profiles_sink"] = flows.followed(spark, f"{root}/profiles_sink/follow").select("recordId")
     return _summary(spark, tables)
@@ -366,8 +374,11 @@ def update_restored(spark: SparkSession, archived: DataFrame, recorded_path: str
     ingest_into_log(log_, messages, f"{root}/_checkpoints/profiles_bronze")
     # The restored rows are in the archive already.
     new_rows = log_.stream().where(F.col("_commit_version") > F.lit(restored))
-    flows.follow_into_archive(new_rows, f"{root}/profiles_sink/follow", f"{root}/_checkpoints/follow")
-    tables = run_downstream(spark, log_.stream(), root)
+    _, tables = at_once(
+        spark,
+        lambda: flows.follow_into_archive(new_rows, f"{root}/profiles_sink/follow", f"{root}/_checkpoints/follow"),
+        lambda: run_downstream(spark, log_.stream(), root),
+    )
     tables["profiles_bronze"] = log_.positions()
     tables["profiles_sink"] = flows.followed(spark, f"{root}/profiles_sink/follow")
     return tables
