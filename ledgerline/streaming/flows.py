@@ -77,10 +77,14 @@ def follow_into_archive(changes_stream: DataFrame, archive_root: str, checkpoint
     micro-batches: the versions of rewriting commits are kept beside the rows,
     and :func:`followed` leaves out what had arrived of them before.
     """
+    version = T.StructType([CHANGE_SCHEMA["_commit_version"]])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rewriting = batch.where(F.col("_change_type") != INSERT).select("_commit_version").distinct()
-        rewriting.write.mode("overwrite").parquet(batch_folder(f"{archive_root}/rewriting", batch_id))
+        folder = batch_folder(f"{archive_root}/rewriting", batch_id)
+        batch.where(F.col("_change_type") != INSERT).select("_commit_version").distinct().write.mode("overwrite").parquet(folder)
+        # Read from its files, this short list is known to be small: the batch, which may be
+        # one large commit, is then not dealt by version, that is, to one task.
+        rewriting = batch.sparkSession.read.schema(version).parquet(folder)
         kept = batch.where(F.col("_change_type") == INSERT).join(rewriting, "_commit_version", "left_anti")
         kept.select(*FOLLOWED_SCHEMA.names).write.mode("overwrite").parquet(batch_folder(f"{archive_root}/rows", batch_id))
 

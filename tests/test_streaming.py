@@ -161,3 +161,20 @@ def test_storage_stays_level_over_many_batches(spark, tmp_dir):
         sizes.append(files(tmp_dir))
     assert max(sizes[2:]) == min(sizes[2:])
     assert files(spark.sparkContext.getCheckpointDir()) == others
+
+
+def test_one_large_commit_reaches_the_archive_in_parallel(spark, tmp_dir):
+    rows = spark.range(8000).select(F.lit(7).cast("bigint").alias("_commit_version"), F.lit("insert").alias("_change_type"), F.uuid().alias("recordId"), F.uuid().alias("value_str"))
+    empty = spark.createDataFrame([], CHANGE_SCHEMA)
+    rows = empty.unionByName(rows, allowMissingColumns=True).select(*CHANGE_SCHEMA.names)
+    rows.repartition(4).write.parquet(f"{tmp_dir}/in")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "2k")
+    try:
+        flows.follow_into_archive(read_stream(spark, f"{tmp_dir}/in", CHANGE_SCHEMA), f"{tmp_dir}/archive", f"{tmp_dir}/checkpoint")
+    finally:
+        spark.conf.set(limit, before)
+    assert flows.followed(spark, f"{tmp_dir}/archive").count() == 8000
+    written = spark.read.parquet(f"{tmp_dir}/archive/rows").groupBy(F.input_file_name()).count()
+    assert written.count() == 4
