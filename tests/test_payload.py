@@ -150,7 +150,7 @@ def test_filters_on_parsed_columns_do_not_repeat_the_parse(spark):
     from ledgerline.functions.payload import with_unreadable_reason
 
     df = spark.createDataFrame([("r", '{"user_id": "u"}')], "recordId string, value_str string").repartition(1)
-    for parsed, column in ((with_unreadable_reason(df), "reason"),):
+    for parsed, column in ((with_profile_fields(df), "user_id"), (with_unreadable_reason(df), "reason")):
         plan = parsed.where(F.col(column).isNotNull())._jdf.queryExecution().optimizedPlan().toString()
         filters = [line for line in plan.splitlines() if "Filter" in line]
         assert filters and not any("parse" in line.lower() or "variant" in line.lower() for line in filters)
