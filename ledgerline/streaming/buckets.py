@@ -82,7 +82,8 @@ class BucketedTable:
     def _write(self, rows: DataFrame, buckets: int, cells: dict[Cell, int]) -> None:
         """Write whole cells into the given slots."""
         slots = rows.sparkSession.createDataFrame([(*cell, slot) for cell, slot in cells.items()], "bucket int, part int, slot int")
-        placed = rows.select(*self.schema.names, *self._cell(buckets)).join(slots, ["bucket", "part"])
+        # One short row per cell; without the hint, the rows would be dealt by cell for the join and once more to be written.
+        placed = rows.select(*self.schema.names, *self._cell(buckets)).join(F.broadcast(slots), ["bucket", "part"])
         writer = placed.hint("rebalance", "bucket", "part").write.partitionBy("bucket", "part", "slot")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._folder(buckets))
 
@@ -105,8 +106,8 @@ class BucketedTable:
         record = self.record(spark)
         return self._read(spark, record, record.cells)
 
-    def update(self, new: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> list[Cell]:
-        """Store ``merge(stored and new rows)`` for the cells that ``new`` touches; returns these cells.
+    def update(self, new: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> list[Cell]:
+        """Store ``merge(stored and new rows, new rows)`` for the cells that ``new`` touches; returns these cells.
 
         ``merge`` must leave rows in their cells, and at least one in each.
         """
@@ -119,7 +120,7 @@ class BucketedTable:
         counts = {(r["bucket"], r["part"]): r["count"] for r in new.groupBy(*self._cell(record.buckets)).count().collect()}
         slots = {cell: 1 - record.cells.get(cell, 1) for cell in counts}
         if counts:
-            merged = merge(self._read(spark, record, counts).unionByName(new)).select(*self.schema.names)
+            merged = merge(self._read(spark, record, counts).unionByName(new), new).select(*self.schema.names)
             self._write(merged, record.buckets, slots)
         new.unpersist()
         self._put(spark, Record(record.number + 1, batch_id, record.buckets, record.rows + sum(counts.values()), record.cells | slots))

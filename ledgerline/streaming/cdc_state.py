@@ -56,7 +56,7 @@ class CurrentStateStream:
         rows = rows.withColumn(cdc.KEY, F.when(~truncate, F.col(cdc.KEY))).where(keyed | truncate)
         newest = Window.partitionBy(cdc.KEY).orderBy(*[F.col(c).desc() for c in cdc.SEQUENCE])
         return self.state.update(
-            rows, batch_id, lambda all_: all_.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1")
+            rows, batch_id, lambda all_, _: all_.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1")
         )
 
     def run(self, changes_stream: DataFrame, checkpoint: str | None = None) -> None:
@@ -88,8 +88,12 @@ class HistoryStream:
         rows = rows.where(F.col("_change_type").isin(cdc.UPSERTS + [DELETE]) & F.col(cdc.KEY).isNotNull())
         unclosed = rows.withColumn("__END_AT", F.lit(None).cast(SEQUENCE_TYPE))
 
-        def ends_in_range(rows: DataFrame) -> DataFrame:
-            return cdc.with_ends(rows.drop("__END_AT").withColumn("_range", self.range), [cdc.KEY, "_range"])
+        def ends_in_range(rows: DataFrame, new: DataFrame) -> DataFrame:
+            # Only the changes of keys with new ones can get another end; the others are copied.
+            keys = new.select(cdc.KEY).distinct()
+            touched = rows.join(keys, cdc.KEY, "left_semi").drop("__END_AT").withColumn("_range", self.range)
+            touched = cdc.with_ends(touched, [cdc.KEY, "_range"]).select(*rows.columns)
+            return rows.join(keys, cdc.KEY, "left_anti").select(*rows.columns).unionByName(touched)
 
         with scratch(parsed.sparkSession):
             return self.state.update(unclosed, batch_id, ends_in_range)

@@ -178,3 +178,20 @@ def test_one_large_commit_reaches_the_archive_in_parallel(spark, tmp_dir):
     assert flows.followed(spark, f"{tmp_dir}/archive").count() == 8000
     written = spark.read.parquet(f"{tmp_dir}/archive/rows").groupBy(F.input_file_name()).count()
     assert written.count() == 4
+
+
+def test_history_update_works_on_the_users_with_new_changes_only(spark, tmp_dir, monkeypatch):
+    sizes, with_ends = [], cdc.with_ends
+
+    def counted(rows, keys=(cdc.KEY,)):
+        sizes.append(rows.count())
+        return with_ends(rows, keys)
+
+    monkeypatch.setattr(cdc, "with_ends", counted)
+    changes = [change(f"r{n}", n, n, value=payload(user)) for n, user in enumerate(["a", "b", "c", "a"], 1)]
+    job = HistoryStream(f"{tmp_dir}/history")
+    job.merge(feed(spark, changes[:3]), 1)
+    job.merge(feed(spark, changes[3:]), 2)
+    assert sizes == [3, 2]
+    want = cdc.history(cdc.profile_changes(feed(spark, changes)))
+    assert Counter(map(str, job.table(spark).collect())) == Counter(map(str, want.collect()))
