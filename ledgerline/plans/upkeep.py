@@ -7,6 +7,8 @@ maintain tables continue in the folder of an earlier run, ``root``, as those of
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +86,8 @@ def daily_deletes(spark: SparkSession, data_dir: str, root: str | None = None) -
     return rounds.select(F.col("day").cast("date").alias("day"), *[c for c in rounds.columns if c != "day"])
 
 
+#: Most change rows of an update that a task parses, on average, once every core has a share.
+TASK_ROWS = 100_000
 UPDATE_LOG = "first_version long, last_version long, changes long, passed long, failed long, unknown long, profiles long, history long, quarantine long, deleted long"
 
 
@@ -99,8 +103,12 @@ def update_log(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     for day in _days(feed, "_commit_timestamp"):
         if fs.has_success_marker(spark, f"{root}/update_log/day={day}"):
             continue
-        batch = feed.where(F.to_date("_commit_timestamp") == F.lit(day))
+        # As a range of time, the day is looked up in the files' statistics.
+        start, end = (F.lit(d).cast("timestamp") for d in (day, day + timedelta(days=1)))
+        batch = feed.where((F.col("_commit_timestamp") >= start) & (F.col("_commit_timestamp") < end))
         first, last, rows = batch.agg(F.min("_commit_version"), F.max("_commit_version"), F.count(F.lit(1))).first()
+        # A feed in commit order has the day in few places; dealt out anew, all tasks parse a share of it.
+        batch = batch.repartition(max(spark.sparkContext.defaultParallelism, rows // TASK_ROWS), "recordId")
         tables.merge(batch, last)
         rules = tables.added(spark, "rule_counts", last).where(F.col("rule") == "valid_language").first()
         sizes = at_once(

@@ -89,11 +89,14 @@ class HistoryStream:
         unclosed = rows.withColumn("__END_AT", F.lit(None).cast(SEQUENCE_TYPE))
 
         def ends_in_range(rows: DataFrame, new: DataFrame) -> DataFrame:
-            # Only the changes of keys with new ones can get another end; the others are copied.
-            keys = new.select(cdc.KEY).distinct()
-            touched = rows.join(keys, cdc.KEY, "left_semi").drop("__END_AT").withColumn("_range", self.range)
-            touched = cdc.with_ends(touched, [cdc.KEY, "_range"]).select(*rows.columns)
-            return rows.join(keys, cdc.KEY, "left_anti").select(*rows.columns).unionByName(touched)
+            # A version that ended before its key's first new change keeps its end, and is copied.
+            # All later ones of the key are sorted again, so each finds its next change among them.
+            place = [cdc.KEY, "_range"]
+            first = new.groupBy(cdc.KEY, self.range.alias("_range")).agg(F.min(cdc.sequence_struct()).alias("_first"))
+            rows = rows.withColumn("_range", self.range).join(first, place, "left")
+            open_to_change = F.col("_first").isNotNull() & F.coalesce(F.col("__END_AT") >= F.col("_first"), F.lit(True))
+            changed = cdc.with_ends(rows.where(open_to_change).drop("__END_AT", "_first"), place)
+            return rows.where(~open_to_change).select(*self.state.schema.names).unionByName(changed.select(*self.state.schema.names))
 
         with scratch(parsed.sparkSession):
             return self.state.update(unclosed, batch_id, ends_in_range)

@@ -195,3 +195,27 @@ def test_history_update_works_on_the_users_with_new_changes_only(spark, tmp_dir,
     assert sizes == [3, 2]
     want = cdc.history(cdc.profile_changes(feed(spark, changes)))
     assert Counter(map(str, job.table(spark).collect())) == Counter(map(str, want.collect()))
+
+
+def test_history_update_leaves_versions_that_ended_before_the_new_changes(spark, tmp_dir, monkeypatch):
+    sizes, with_ends = [], cdc.with_ends
+
+    def counted(rows, keys=(cdc.KEY,)):
+        sizes.append(rows.count())
+        return with_ends(rows, keys)
+
+    monkeypatch.setattr(cdc, "with_ends", counted)
+    batches = [
+        [change(f"r{t}", t, 1, value=payload("a")) for t in (1, 2, 2, 3, 4, 5)] + [change("b", 9, 1, value=payload("b"))],
+        [change("newest", 6, 2, value=payload("a"))],
+        [change("late", 3.5, 3, value=payload("a")), change("gone", 7, 3, kind="delete", value=payload("a"))],
+        [change("r2", 2, 1, value=payload("a"))],
+    ]
+    job, so_far = HistoryStream(f"{tmp_dir}/history"), []
+    for number, rows in enumerate(batches):
+        so_far += rows
+        job.merge(feed(spark, rows), number)
+        updated = [*sizes]  # the comparison works out all ends
+        assert same(job.table(spark), cdc.history(cdc.profile_changes(feed(spark, so_far))))
+        sizes[:] = updated
+    assert sizes == [7, 2, 6, 10]

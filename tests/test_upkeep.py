@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import cdc, changes
 from ledgerline.plans import jobs, profiles, upkeep
 from ledgerline.sources.changelog import ChangeLog
+from ledgerline.streaming.profile_tables import ProfileTables
 from tests.helpers import BASE, change, feed, payload
 
 REQUESTS = "request_id long, topic string, partition int, offset long, requested_at timestamp"
@@ -60,6 +61,19 @@ def test_update_log_counts_only_new_changes(spark, tmp_dir):
         assert sorted(map(tuple, upkeep.update_log(spark, tmp_dir, root=f"{tmp_dir}/root").collect())) == want
 
 
+def test_an_update_is_dealt_to_all_tasks(spark, tmp_dir, monkeypatch):
+    feed(spark, [change(f"r{n}", n, 1, value=payload(f"u{n}")) for n in range(50)]).coalesce(1).write.parquet(f"{tmp_dir}/bronze_changes.parquet")
+    parts, merge = [], ProfileTables.merge
+
+    def counted(tables, batch, batch_id):
+        parts.append(batch.rdd.getNumPartitions())
+        merge(tables, batch, batch_id)
+
+    monkeypatch.setattr(ProfileTables, "merge", counted)
+    assert [r.changes for r in upkeep.update_log(spark, tmp_dir, root=f"{tmp_dir}/root").collect()] == [50]
+    assert parts == [spark.sparkContext.defaultParallelism]
+
+
 def test_positions_continue_the_last_replay(spark, odd, tmp_dir):
     whole = profiles.feed(spark, odd)
     half = changes.midpoint_version(whole)
